@@ -28,8 +28,9 @@ def _norm(v, digits):
             return "NaN"
         if math.isinf(v):
             return "inf" if v > 0 else "-inf"
-        r = round(v, digits)
-        return 0.0 if r == 0 else r
+        if abs(v) < 10.0 ** -(digits + 3):
+            return 0.0
+        return float(f"{v:.{digits + 3}g}")
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
