@@ -20,11 +20,13 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with a side that is usually small.
 
-    The small side is counted first and broadcast only when it holds at most
-    ``max_rows`` rows; otherwise Spark's shuffle join is used and adaptive
-    execution splits skewed partitions. Broadcasting never depends on an
-    unchecked size estimate.
+    The small side is checkpointed to the session's shared checkpoint folder
+    (computed once, lineage cut) and counted; it is broadcast only when it
+    holds at most ``max_rows`` rows, otherwise Spark's shuffle join is used and
+    adaptive execution splits skewed partitions. Broadcasting never rests on
+    an unchecked size estimate.
     """
+    small = small.checkpoint(eager=True)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)
