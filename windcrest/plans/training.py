@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import PipelineModel
@@ -31,6 +32,7 @@ RUN_SCHEMA = (
     "smape double, n_features int, n_train_rows bigint, is_best boolean, promoted boolean"
 )
 KEYS = ["layout_id", "scenario_id"]
+ROWS_PER_TRAIN_PARTITION = 500_000
 
 
 class GateFailure(RuntimeError):
@@ -215,6 +217,9 @@ def training_run(spark: SparkSession, data_dir: str, params: T.TrainParams = T.T
     ts = training_rows(spark, data_dir)
     train = ts.where(F.col("split") == "train").checkpoint(eager=True)
     n_train = train.count()
+    # Iterative fits run one job per boosting round or tree level; size the
+    # partitions from the row count so each task has real work.
+    train = train.repartition(max(1, math.ceil(n_train / ROWS_PER_TRAIN_PARTITION))).checkpoint(eager=True)
     metrics, versions = [], {}
     for name in T.CANDIDATES:
         model = T.fit_candidate(name, train, params)
