@@ -25,7 +25,7 @@ def is_inf(c: Column) -> Column:
 
 
 def is_missing(c: Column) -> Column:
-    """Null or NaN: the reference treats NaN as a missing cell."""
+    """Null or NaN: a NaN cell counts as missing."""
     return c.isNull() | F.coalesce(F.isnan(c), F.lit(False))
 
 

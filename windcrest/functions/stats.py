@@ -27,7 +27,7 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
 
 
 def pct_change(cur: Column, ref: Column) -> Column:
-    """100 * (cur - ref) / |ref|; null when the reference is 0."""
+    """100 * (cur - ref) / |ref|; null when the baseline value is 0."""
     return F.try_divide(F.lit(100.0) * (cur - ref), F.abs(ref))
 
 

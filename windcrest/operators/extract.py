@@ -66,6 +66,19 @@ def is_valid_raw(contract: RawContract = RAW) -> Column:
     return F.coalesce(ok, F.lit(False))
 
 
+def present(contract: RawContract = RAW) -> Column:
+    """Plain IS NOT NULL conjuncts of the raw fields.
+
+    Kept apart from ``is_valid_raw`` so the Parquet scan receives them as
+    pushed filters; the bounds stay in the full rule, since float statistics
+    with NaN are not safe for skipping.
+    """
+    cond = None
+    for name in contract.fields:
+        cond = F.col(name).isNotNull() if cond is None else cond & F.col(name).isNotNull()
+    return cond
+
+
 def project(df: DataFrame, contract: ScenarioContract = SCENARIO) -> DataFrame:
     """Raw fields to scenario columns: ids, inputs as double, count and target.
 
@@ -93,7 +106,8 @@ def clean_scenarios(raw: DataFrame, contract: ScenarioContract = SCENARIO) -> Da
     key = list(contract.identifiers)
     versions = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
     per_key = (
-        raw.where(is_valid_raw())
+        raw.where(present())
+        .where(is_valid_raw())
         .groupBy(*key)
         .agg(F.min(versions).alias("_lo"), F.max(versions).alias("_hi"))
         .where(F.col("_lo") == F.col("_hi"))
@@ -109,7 +123,7 @@ def rejected_rows(raw: DataFrame, contract: ScenarioContract = SCENARIO) -> Data
     two different valid versions carry ``conflicting_versions``.
     """
     key = list(contract.identifiers)
-    valid = raw.where(is_valid_raw())
+    valid = raw.where(present()).where(is_valid_raw())
     versions = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
     conflicts = (
         valid.groupBy(*key)

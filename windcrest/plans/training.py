@@ -128,11 +128,9 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- single models
 
 
-def _fit_and_predict(spark, data_dir, name, save=False):
+def _fit_and_predict(spark, data_dir, name):
     ts = training_rows(spark, data_dir)
     model = T.fit_candidate(name, ts.where(F.col("split") == "train"))
-    if save:
-        registry(spark).save(model, name, FEATURES.model_order, {"data": data_dir})
     return T.predict(model, ts)
 
 
@@ -154,14 +152,28 @@ def fit_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_predict(spark, data_dir, "linear")
 
 
+def _run_predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Predictions of the training run's saved ``name`` model on every split.
+
+    The training run fits each candidate once with the same parameters and saves
+    it with its feature order, so these jobs load that version instead of
+    fitting it again.
+    """
+    run = training_run(spark, data_dir)
+    model, meta = registry(spark).load(run.versions[name])
+    if meta["feature_order"] != FEATURES.model_order:
+        raise CK.StageFailure(f"saved {name} model has feature order {meta['feature_order']}")
+    return T.predict(model, training_rows(spark, data_dir))
+
+
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest (200 trees, depth 10, seed 42) fit on train; the model is saved."""
-    return _fit_and_predict(spark, data_dir, "random_forest", save=True)
+    """Random forest (200 trees, depth 10, seed 42) fit on train, saved, predicting every split."""
+    return _run_predictions(spark, data_dir, "random_forest")
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-boosted trees (100 rounds, depth 3, step 0.1) from the mean label; the model is saved."""
-    return _fit_and_predict(spark, data_dir, "gradient_boosting", save=True)
+    """Gradient-boosted trees (100 rounds, depth 3, step 0.1) from the mean label, saved, predicting every split."""
+    return _run_predictions(spark, data_dir, "gradient_boosting")
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
