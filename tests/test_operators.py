@@ -200,3 +200,21 @@ def test_contract_enforcement_strict(spark):
         TC.enforce_contract(df, mode="strict")
     passing, violations = TC.enforce_contract(df, mode="lenient")
     assert passing.count() == 0 and violations.first().violation == "range"
+
+
+def test_two_stage_sample_matches_full_ranking(spark):
+    from pyspark.sql import Window
+
+    rows = spark.range(14 * 8000).select(
+        F.lit("train").alias("split"),
+        F.format_string("L%04d", (F.col("id") % 14).cast("int")).alias("layout_id"),
+        F.format_string("S%07d", "id").alias("scenario_id"),
+    )
+    got = two_stage_sample(rows, size=10000, seed=42)
+    chosen = [r.layout_id for r in got.select("layout_id").distinct().collect()]
+    w = Window.partitionBy("layout_id").orderBy(F.xxhash64(F.lit(42), F.col("layout_id"), F.col("scenario_id")),
+                                                "scenario_id")
+    want = (rows.where(F.col("layout_id").isin(chosen)).withColumn("_r", F.row_number().over(w))
+            .where(F.col("_r") <= 3333).drop("_r"))
+    assert len(chosen) == 3
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

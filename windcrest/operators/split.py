@@ -73,9 +73,8 @@ def two_stage_sample(
     """Per split: g = min(n, max(3, n // 10)) groups, then min(rows, size // g) rows each.
 
     Choices are fixed by hashing the seed with the keys. The group ranking runs
-    over distinct (split, group) pairs; the row ranking uses a per-group top-k
-    that Spark evaluates with a window group limit, so a hot group is cut to
-    its quota before being fully sorted.
+    over distinct (split, group) pairs; within a chosen group the rows with the
+    smallest hashes are kept, found without sorting the whole group.
     """
     groups = df.groupBy(by, group).agg(F.count(F.lit(1)).alias("_rows"))
     w_split = Window.partitionBy(by)
@@ -87,10 +86,30 @@ def two_stage_sample(
         .where(F.col("_rank") <= F.col("_g"))
         .select(by, group, F.floor(F.lit(size) / F.col("_g")).cast("long").alias("_quota"))
     )
-    rows = join_small(df, chosen, [by, group])
-    w_rows = Window.partitionBy(by, group).orderBy(F.xxhash64(F.lit(seed), F.col(group), F.col(row_key)), row_key)
+    h = F.xxhash64(F.lit(seed), F.col(group), F.col(row_key))
+    rows = join_small(df, chosen, [by, group]).withColumn("_h", h)
+    # Exact selection without sorting a whole (possibly hot) group in one task:
+    # a bounded sketch of each chosen group's row hashes gives a threshold at
+    # or above its quota-th smallest hash (the sketch's rank error is at most
+    # rows/accuracy), so only about twice the quota survives into the window.
+    fracs = [2.0 ** -k for k in range(30, -1, -1)]
+    accuracy = 100_000
+    need = F.col("_q") / F.col("_rows") + F.lit(2.0 / accuracy)
+    cuts = rows.groupBy(by, group).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.first("_quota").alias("_q"),
+        F.percentile_approx("_h", fracs, accuracy).alias("_cuts"),
+    )
+    pairs = F.arrays_zip(F.array(*[F.lit(f) for f in fracs]).alias("f"), F.col("_cuts").alias("c"))
+    thresholds = cuts.select(
+        by, group, F.get(F.filter(pairs, lambda x: x["f"] >= need), 0)["c"].alias("_thr")
+    )
+    kept = join_small(rows, thresholds, [by, group]).where(
+        F.col("_thr").isNull() | (F.col("_h") <= F.col("_thr"))
+    )
+    w_rows = Window.partitionBy(by, group).orderBy("_h", row_key)
     return (
-        rows.withColumn("_r", F.row_number().over(w_rows))
+        kept.withColumn("_r", F.row_number().over(w_rows))
         .where(F.col("_r") <= F.col("_quota"))
-        .drop("_r", "_quota")
+        .drop("_r", "_quota", "_h", "_thr")
     )
