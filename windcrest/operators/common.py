@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windcrest.sources.storage import cut_lineage
+
 # Largest row count we are willing to ship to every executor.
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -26,7 +28,7 @@ def join_small(
     adaptive execution splits skewed partitions. Broadcasting never rests on
     an unchecked size estimate.
     """
-    small = small.checkpoint(eager=True)
+    small = cut_lineage(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)
     return big.join(small, on, how)

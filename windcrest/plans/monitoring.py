@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windcrest.operators import drift as D
-from windcrest.sources.storage import run_folder
+from windcrest.sources.storage import cut_lineage, run_folder
 from windcrest.sources.tables import read_named, write_report
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def recent_predictions(spark: SparkSession, data_dir: str, n: int = 10000) -> Da
 
 
 def _current(spark: SparkSession, data_dir: str, n: int = 10000) -> DataFrame:
-    cur = recent_predictions(spark, data_dir, n).checkpoint(eager=True)
+    cur = cut_lineage(recent_predictions(spark, data_dir, n))
     rows = cur.count()
     if rows == 0:
         raise LogError("the prediction log has no well-formed line")

@@ -24,7 +24,7 @@ from windcrest.operators import train as T
 from windcrest.plans import checks as CK
 from windcrest.plans import scenarios as S
 from windcrest.sources.models import ModelRegistry
-from windcrest.sources.storage import run_folder, stable_folder, table_path
+from windcrest.sources.storage import cut_lineage, run_folder, stable_folder, table_path
 from windcrest.sources.tables import read_table, write_partitioned, write_report
 
 RUN_SCHEMA = (
@@ -48,7 +48,7 @@ def registry(spark: SparkSession) -> ModelRegistry:
 
 def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training set of validated layouts, checkpointed once for the fits that reuse it."""
-    return T.training_set(CK.validated_rows(spark, data_dir)).checkpoint(eager=True)
+    return cut_lineage(T.training_set(CK.validated_rows(spark, data_dir)))
 
 
 TRAINING_SET_CTE = f"""
@@ -227,11 +227,11 @@ def training_run(spark: SparkSession, data_dir: str, params: T.TrainParams = T.T
         return found
     reg = registry(spark)
     ts = training_rows(spark, data_dir)
-    train = ts.where(F.col("split") == "train").checkpoint(eager=True)
+    train = cut_lineage(ts.where(F.col("split") == "train"))
     n_train = train.count()
     # Iterative fits run one job per boosting round or tree level; size the
     # partitions from the row count so each task has real work.
-    train = train.repartition(max(1, math.ceil(n_train / ROWS_PER_TRAIN_PARTITION))).checkpoint(eager=True)
+    train = cut_lineage(train.repartition(max(1, math.ceil(n_train / ROWS_PER_TRAIN_PARTITION))))
     metrics, versions = [], {}
     for name in T.CANDIDATES:
         model = T.fit_candidate(name, train, params)
@@ -241,7 +241,7 @@ def training_run(spark: SparkSession, data_dir: str, params: T.TrainParams = T.T
     table = metrics[0]
     for m in metrics[1:]:
         table = table.unionByName(m)
-    table = table.checkpoint(eager=True)
+    table = cut_lineage(table)
     best_row = T.select_best(table).first()
     best = best_row["model"] if best_row else None
     gate = T.promotion_gate(T.select_best(table), min_r2, max_smape).first() if best else None

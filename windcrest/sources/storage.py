@@ -8,6 +8,7 @@ takes a fresh sub-folder of it, so reruns never collide.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder configured for this session.
 
-    Raises when none is set: a machine-local temporary folder would not be
-    visible to executors on a cluster.
+    A single-machine (``local``) session without one gets a fresh folder of
+    its own. On a cluster an unset folder is an error: a machine-local
+    temporary folder would not be visible to the executors.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
@@ -38,6 +44,12 @@ def stable_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared folder (computed once, lineage cut)."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, cutting its lineage.
 
