@@ -7,11 +7,10 @@ those become one Spark column expression.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+import numpy as np
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,15 +47,28 @@ class RuleModel:
     intercept: float
     weights: list[tuple[tuple, float]]
 
-    def score(self, stats: dict[str, Column]) -> Column:
-        """Probability of good quality, from 0 to 1."""
-        total = reduce(lambda a, b: a + b, (F.when(holds(r, stats), w).otherwise(0.0) for r, w in self.weights),
-                       F.lit(self.intercept))
-        return 1 / (1 + F.exp(-total))
+    def score(self) -> Column:
+        """Probability of good quality, from 0 to 1, over columns with the statistics."""
+        terms = [f"{self.intercept!r}D", *(f"CASE WHEN {rule_sql(r)} THEN {w!r}D ELSE 0D END" for r, w in self.weights)]
+        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
 
 
-def holds(rule: tuple, stats: dict[str, Column]) -> Column:
-    return reduce(lambda a, b: a & b, (stats[n] <= t if side == "<=" else stats[n] > t for n, side, t in rule))
+def rule_sql(rule: tuple) -> str:
+    return " AND ".join(f"{name} {side} {threshold!r}D" for name, side, threshold in rule)
+
+
+def lasso_logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 1000) -> tuple[float, np.ndarray]:
+    """Intercept and weights of a logistic regression with an L1 penalty, by accelerated proximal gradient steps."""
+    x = np.column_stack([np.ones(len(x)), x])
+    w = ahead = np.zeros(x.shape[1])
+    step, pace = 4 / np.linalg.norm(x, 2) ** 2 * len(x), 1.0
+    shrink = step * penalty * (np.arange(len(w)) > 0)
+    for _ in range(steps):
+        moved = ahead - step * x.T @ (1 / (1 + np.exp(-x @ ahead)) - y) / len(y)
+        new = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
+        next_pace = (1 + np.sqrt(1 + 4 * pace**2)) / 2
+        ahead, w, pace = new + (pace - 1) / next_pace * (new - w), new, next_pace
+    return float(w[0]), w[1:]
 
 
 def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> RuleModel:
@@ -67,19 +79,17 @@ def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: flo
     stats = statistics(F.col("text"))
     names = list(stats)
     rows = written(labelled.where("quality IN (0, 1)").select(
-        F.col("quality").cast("double").alias("label"), *[c.alias(n) for n, c in stats.items()]).repartition(4), "statistics")
+        F.col("quality").cast("double").alias("label"), *[c.alias(n) for n, c in stats.items()]).repartition(1), "statistics")
     seen = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
     if len(seen) < 2:
         return RuleModel({0.0: -20.0, 1.0: 20.0}.get(next(iter(seen), None), 0.0), [])
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=7).fit(vectors)
     found = list(dict.fromkeys(r for t in forest.trees for r in rules(read_tree(t, names))))
-    columns = {n: F.col(n) for n in names}
-    held = rows.select("label", *[holds(r, columns).cast("double").alias(f"rule{i}") for i, r in enumerate(found)])
-    held = VectorAssembler(inputCols=[f"rule{i}" for i in range(len(found))], outputCol="features").transform(held)
-    lasso = LogisticRegression(labelCol="label", elasticNetParam=1.0, regParam=penalty, maxIter=50, standardization=False).fit(held)
-    kept = [(r, float(w)) for r, w in zip(found, lasso.coefficients.toArray()) if not math.isclose(w, 0, abs_tol=1e-9)]
-    return RuleModel(float(lasso.intercept), kept)
+    table = rows.toPandas()  # a few numbers for each of a bounded number of rows
+    held = np.column_stack([np.logical_and.reduce([(table[n] <= t) == (side == "<=") for n, side, t in r]) for r in found]).astype(float)
+    intercept, weights = lasso_logistic(held, table["label"].to_numpy(), penalty)
+    return RuleModel(intercept, [(r, float(w)) for r, w in zip(found, weights) if w])
 
 
 def training_rows(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
@@ -101,10 +111,11 @@ def score_documents(documents: DataFrame, model: RuleModel) -> DataFrame:
     """doc_id, held_out, score and predicted (1: good) for every document; null text counts as empty."""
     stats = statistics(F.col("text"))
     rows = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *[c.alias(n) for n, c in stats.items()])
-    scored = rows.select("doc_id", "held_out", model.score({n: F.col(n) for n in stats}).alias("score"))
+    scored = rows.select("doc_id", "held_out", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEPT_FROM).cast("int"))
 
 
 def keep_good(documents: DataFrame, model: RuleModel) -> DataFrame:
     """The documents of good quality, unchanged."""
-    return documents.where(model.score(statistics(F.col("text"))) >= KEPT_FROM)
+    stats = F.struct("*").alias("row"), *[c.alias(n) for n, c in statistics(F.col("text")).items()]
+    return documents.select(*stats).where(model.score() >= KEPT_FROM).select("row.*")

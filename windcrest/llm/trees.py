@@ -1,14 +1,13 @@
-"""Fitted decision trees as Spark column expressions."""
+"""Fitted decision trees as Spark SQL expressions."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 TEST = re.compile(r"(If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 
@@ -41,15 +40,16 @@ def rules(tree) -> list[tuple[tuple[str, str, float], ...]]:
     return out
 
 
-def tree_value(tree, features: Mapping[str, Column]) -> Column:
+def tree_sql(tree, prefix: str = "") -> str:
+    """The tree's value as SQL text, which Spark parses at once; ``prefix`` goes before each feature's name."""
     if not isinstance(tree, tuple):
-        return F.lit(tree)
+        return repr(float(tree)) + "D"
     name, threshold, low, high = tree
-    return F.when(features[name] <= threshold, tree_value(low, features)).otherwise(tree_value(high, features))
+    return f"CASE WHEN {prefix}{name} <= {threshold!r}D THEN {tree_sql(low, prefix)} ELSE {tree_sql(high, prefix)} END"
 
 
 class BoostedScore:
-    """Boosted trees fitted on a bounded table; scores rows with plain column expressions.
+    """Boosted trees fitted on a bounded table; scores rows with a plain SQL expression.
 
     Without rows of both labels there is nothing to learn, and every score is
     the share of positive labels (0.5 without any row).
@@ -65,11 +65,9 @@ class BoostedScore:
                 labelCol=label, maxIter=rounds, maxDepth=depth, seed=7, stepSize=0.3).fit(vectors.select("features", label))
             self.trees = [(w, read_tree(t, self.names)) for w, t in zip(fitted.treeWeights, fitted.trees)]
 
-    def __call__(self, features: Mapping[str, Column]) -> Column:
-        """The probability of label 1, from 0 to 1."""
+    def sql(self, prefix: str = "") -> str:
+        """The probability of label 1, from 0 to 1, as SQL text over the features' columns."""
         if not self.trees:
-            return F.lit(float(self.base))
-        margin = sum((F.lit(w) * tree_value(t, features) for w, t in self.trees), F.lit(0.0))
-        return 1 / (1 + F.exp(-2 * margin))
-
-
+            return f"{float(self.base)!r}D"
+        margin = " + ".join(f"{float(w)!r}D * ({tree_sql(t, prefix)})" for w, t in self.trees)
+        return f"(1 / (1 + exp(-2 * ({margin}))))"

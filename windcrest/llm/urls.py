@@ -73,7 +73,7 @@ class UrlJudge:
         sample = labelled.where(hash_share(F.col("url"), labelled.count(), fit_rows))
         rows = written(sample.select(F.col("blocked").cast("double").alias("label"), suffixes(F.col("url")).alias("suffix"),
                                      (F.pmod(F.xxhash64("url"), F.lit(2)) == 0).alias("counted"),
-                                     *[c.alias(n) for n, c in lexical_features(F.col("url")).items()]).repartition(4), "urls")
+                                     *[c.alias(n) for n, c in lexical_features(F.col("url")).items()]).repartition(1), "urls")
         self.share = rows.agg(F.avg("label")).first()[0] or 0.0
         # One half of the sample gives the suffix statistics, so that the trees learn from rows these haven't seen.
         self.stats = written(rows.where("counted").groupBy("suffix").agg(
@@ -88,7 +88,7 @@ class UrlJudge:
     def blocked_score(self, pages: DataFrame) -> DataFrame:
         """``pages`` (with a column url) with ``score``: how likely the URL is to be blocked."""
         marked = self._with_stats(pages.select("*", suffixes(F.col("url")).alias("suffix"), *[c.alias(n) for n, c in lexical_features(F.col("url")).items()]))
-        return marked.select(*pages.columns, self.score({n: F.col(n) for n in self.score.names}).alias("score"))
+        return marked.select(*pages.columns, F.expr(self.score.sql()).alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules=RULES) -> DataFrame:
