@@ -15,29 +15,40 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windcrest.llm.common import hash_share, word_count, written
+from windcrest.llm.common import WORD, hash_share, written
 from windcrest.llm.trees import read_tree, rules
 
 KEPT_FROM = 0.3  # documents scored below are of low quality
 FIT_ROWS = 20_000  # about so many labelled rows are enough to fit
 
 
-def statistics(text: Column) -> dict[str, Column]:
-    """What the rules may test, over the whole text; null counts as empty."""
+COUNTED = {  # what is counted in the whole text
+    "words": WORD,
+    "symbols": r"[^\p{L}\p{N}\s.,]",
+    "capitals": r"\p{Lu}",
+    "digits": "[0-9]",
+    "repeats": r"(?<!\S)(\S++)(?=\s\1(?!\S))",
+    "bars": "[|]",
+    "stops": r"[.](?!\S)",
+}
+STATISTICS = {  # what the rules may test, as SQL text over the counts c
+    "words": "double(c.words)",
+    "word_length": "c.chars / greatest(c.words, 1)",
+    "symbols_per_word": "c.symbols / greatest(c.words, 1)",
+    "capital_share": "c.capitals / greatest(c.chars, 1)",
+    "digit_share": "c.digits / greatest(c.chars, 1)",
+    "repeats_per_word": "c.repeats / greatest(c.words, 1)",
+    "bars_per_word": "c.bars / greatest(c.words, 1)",
+    "stops_per_word": "c.stops / greatest(c.words, 1)",
+}
+# The text is counted inside one expression that names it once, so that a pushed-down filter doesn't count it again for each rule.
+STATISTICS_SQL = f"transform(array(counts), c -> named_struct({', '.join(f"'{n}', {e}" for n, e in STATISTICS.items())}))"
+
+
+def counts(text: Column) -> Column:
+    """A struct with the counts of the whole text; null counts as empty."""
     text = F.coalesce(text, F.lit(""))
-    chars = F.greatest(F.char_length(text), F.lit(1))
-    words = word_count(text)
-    each = F.greatest(words, F.lit(1))
-    return {
-        "words": words.cast("double"),
-        "word_length": chars / each,
-        "symbols_per_word": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,]")) / each,
-        "capitals": F.regexp_count(text, F.lit(r"\p{Lu}")) / chars,
-        "digits": F.regexp_count(text, F.lit("[0-9]")) / chars,
-        "repeats_per_word": F.regexp_count(text, F.lit(r"(?<!\S)(\S++)(?=\s\1(?!\S))")) / each,
-        "bars_per_word": F.regexp_count(text, F.lit("[|]")) / each,
-        "stops_per_word": F.regexp_count(text, F.lit(r"[.](?!\S)")) / each,
-    }
+    return F.struct(F.char_length(text).alias("chars"), *[F.regexp_count(text, F.lit(p)).alias(n) for n, p in COUNTED.items()]).alias("counts")
 
 
 @dataclass
@@ -48,13 +59,13 @@ class RuleModel:
     weights: list[tuple[tuple, float]]
 
     def score(self) -> Column:
-        """Probability of good quality, from 0 to 1, over columns with the statistics."""
+        """Probability of good quality, from 0 to 1, over a column ``counts``."""
         terms = [f"{self.intercept!r}D", *(f"CASE WHEN {rule_sql(r)} THEN {w!r}D ELSE 0D END" for r, w in self.weights)]
-        return F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
+        return F.expr(f"transform({STATISTICS_SQL}, s -> 1 / (1 + exp(-({' + '.join(terms)}))))[0]")
 
 
 def rule_sql(rule: tuple) -> str:
-    return " AND ".join(f"{name} {side} {threshold!r}D" for name, side, threshold in rule)
+    return " AND ".join(f"s.{name} {side} {threshold!r}D" for name, side, threshold in rule)
 
 
 def lasso_logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 1000) -> tuple[float, np.ndarray]:
@@ -76,10 +87,9 @@ def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: flo
 
     With one label only, every score is that label; without labels it is 0.5.
     """
-    stats = statistics(F.col("text"))
-    names = list(stats)
-    rows = written(labelled.where("quality IN (0, 1)").select(
-        F.col("quality").cast("double").alias("label"), *[c.alias(n) for n, c in stats.items()]).repartition(1), "statistics")
+    names = list(STATISTICS)
+    rows = labelled.where("quality IN (0, 1)").select(F.col("quality").cast("double").alias("label"), counts(F.col("text")))
+    rows = written(rows.select("label", F.expr(f"inline({STATISTICS_SQL})")), "statistics")
     seen = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
     if len(seen) < 2:
         return RuleModel({0.0: -20.0, 1.0: 20.0}.get(next(iter(seen), None), 0.0), [])
@@ -109,13 +119,12 @@ def held_out(doc_id: Column) -> Column:
 
 def score_documents(documents: DataFrame, model: RuleModel) -> DataFrame:
     """doc_id, held_out, score and predicted (1: good) for every document; null text counts as empty."""
-    stats = statistics(F.col("text"))
-    rows = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), *[c.alias(n) for n, c in stats.items()])
+    rows = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), counts(F.col("text")))
     scored = rows.select("doc_id", "held_out", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEPT_FROM).cast("int"))
 
 
 def keep_good(documents: DataFrame, model: RuleModel) -> DataFrame:
     """The documents of good quality, unchanged."""
-    stats = F.struct("*").alias("row"), *[c.alias(n) for n, c in statistics(F.col("text")).items()]
-    return documents.select(*stats).where(model.score() >= KEPT_FROM).select("row.*")
+    rows = documents.select(F.struct("*").alias("row"), counts(F.col("text")))
+    return rows.where(model.score() >= KEPT_FROM).select("row.*")
