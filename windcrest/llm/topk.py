@@ -61,7 +61,7 @@ def best_in_block(query_ids, queries: np.ndarray, ids: np.ndarray, vectors: np.n
                 near = order[:read]
                 near = near[ids[near] != query_id]
                 exact = scores(vectors[near], query)
-                best = np.lexsort((ids[near], -exact))[:k]
+                best = np.lexsort((ids[near], ~exact))[:k]  # ~ reverses the order without overflow
                 if read == len(ids) or len(best) == k and exact[best[-1]] > high[order[read:]].max():
                     break
                 read = min(len(ids), read * 4)
