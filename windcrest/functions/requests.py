@@ -16,6 +16,9 @@ DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # Whole number as text.
 INTEGER_TEXT = r"^\s*[+-]?\d+\s*$"
 
+# Whole numbers beyond this are out of range for every field.
+LARGEST_INTEGER = 2**31 - 1
+
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -23,11 +26,15 @@ def parse_single(text: Column) -> Column:
     """The JSON value of ``text`` as a variant, or null unless it is exactly one JSON value.
 
     ``try_parse_json`` ignores text after the first value, so the text is also
-    parsed wrapped as ``[text,0]``, which has two elements only when nothing
-    follows the value.
+    parsed wrapped as ``[text]`` and ``[text,0]``, which have one and two
+    elements only when nothing follows the value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    ok = F.array_size(F.try_variant_get(wrapped, "$", "array<variant>")) == 2
+
+    def elements(end: str) -> Column:
+        wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(end)))
+        return F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
+
+    ok = (elements("]") == 1) & (elements(",0]") == 2)
     return F.when(ok, F.try_parse_json(text))
 
 
@@ -80,6 +87,8 @@ def record_violations(rec: Column, contract: RequestContract = REQUEST) -> Colum
             outside = outside | (parsed < F.lit(b.min))
         if b.max is not None:
             outside = outside | (parsed > F.lit(b.max))
+        if f in contract.integer_fields:
+            outside = outside | (parsed > F.lit(LARGEST_INTEGER))
         outside = outside | F.isnan(parsed)
         items.append(
             F.when(v.isNull(), F.lit(f"missing:{f}"))
@@ -95,7 +104,7 @@ def record_values(rec: Column, contract: RequestContract = REQUEST) -> list[Colu
     for f in contract.fields:
         v = field(rec, f)
         if f in contract.integer_fields:
-            out.append(as_whole(v).cast("int").alias(f))
+            out.append(as_whole(v).try_cast("int").alias(f))
         else:
             out.append(as_double(v).alias(f))
     return out

@@ -4,34 +4,26 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windcrest.sources.storage import cut_lineage
-
-# Largest row count we are willing to ship to every executor.
-BROADCAST_MAX_ROWS = 2_000_000
+from windcrest.sources.storage import materialize
 
 
 def join_small(
     big: DataFrame,
     small: DataFrame,
-    on: list[str] | Column,
+    on: list[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Join ``big`` with a side that is usually small.
 
-    The small side is checkpointed to the session's shared checkpoint folder
-    (computed once, lineage cut) and counted; it is broadcast only when it
-    holds at most ``max_rows`` rows, otherwise Spark's shuffle join is used and
-    adaptive execution splits skewed partitions. Broadcasting never rests on
-    an unchecked size estimate.
+    The small side is written to the session's shared folder and read back
+    (computed once, lineage cut), so that Spark knows its size in bytes and
+    broadcasts it only below the session's threshold; otherwise it plans a
+    shuffle join, in which adaptive execution splits skewed partitions.
     """
-    small = cut_lineage(small)
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(materialize(small, big.sparkSession, "small-side"), on, how)
 
 
 def require_columns(df: DataFrame, cols: list[str], what: str = "input") -> None:

@@ -38,7 +38,7 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     Values take their declared JSON type only (a number sent as text is null);
     malformed lines keep their file and line number with every field null.
     """
-    nonblank = lines.where(F.trim(F.col("line")) != "")
+    nonblank = lines.where(F.col("line").rlike(r"\S"))
     v = Q.parse_single(F.col("line"))
     well = F.coalesce(Q.kind(v).startswith("OBJECT"), F.lit(False))
     obj = F.when(well, v)

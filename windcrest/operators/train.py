@@ -86,6 +86,7 @@ class TrainParams:
     boost_step: float = 0.1
     max_bins: int = 256
     seed: int = 42
+    partitions: int = 8  # raise it with the cluster; it decides the forest's samples, so it never follows the row count
 
 
 def _assembler(spec: FeatureSpec) -> VectorAssembler:

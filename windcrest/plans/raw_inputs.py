@@ -177,7 +177,7 @@ def _totals_sql() -> str:
     parts.append("SELECT 'error', 'file_size', NULL, CASE WHEN coalesce(sum(length), 0) / 1048576.0 < 1000 THEN 1 ELSE 0 END "
                  "FROM raw_files")
     parts.append("SELECT 'error', 'group_missing', NULL, count(*) FROM layout_groups "
-                 "WHERE regexp_matches(group_name, '^Layout') AND NOT coalesce(has_scenarios, false)")
+                 "WHERE regexp_matches(group_name, '^Layout') AND NOT has_scenarios")
     parts.append("SELECT 'error', 'group_empty', NULL, count(*) FROM layout_groups g "
                  "WHERE regexp_matches(g.group_name, '^Layout') AND g.has_scenarios AND NOT EXISTS "
                  "(SELECT 1 FROM turbine_scenarios s WHERE s.file_id = g.file_id AND s.layout_id = g.group_name)")

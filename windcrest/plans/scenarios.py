@@ -97,7 +97,7 @@ def write_scenario_table(spark: SparkSession, raw: DataFrame, out: str, mode: st
     table = X.clean_scenarios(raw)
     write_partitioned(table, f"{out}/table", ["layout_id"], mode=mode, cluster_by=["scenario_id"])
     X.rejected_rows(raw).write.mode(mode).parquet(f"{out}/quarantine")
-    return read_table(spark, f"{out}/table").select(*SCENARIO.columns)
+    return spark.read.schema(table.schema).parquet(f"{out}/table").select(*SCENARIO.columns)
 
 
 EXTRACT_DEVELOPMENT_SUBSET_SQL = f"""
@@ -113,7 +113,7 @@ def extract_development_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     table = X.development_subset(raw_scenarios(spark, data_dir), groups, 10)
     out = run_folder(spark, "development")
     write_partitioned(table, out, ["layout_id"], cluster_by=["scenario_id"])
-    return read_table(spark, out).select(*SCENARIO.columns)
+    return spark.read.schema(table.schema).parquet(out).select(*SCENARIO.columns)
 
 
 SPLIT_KEYS_CTE = """

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 from dataclasses import asdict, dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,6 @@ RUN_SCHEMA = (
     "smape double, n_features int, n_train_rows bigint, is_best boolean, promoted boolean"
 )
 KEYS = ["layout_id", "scenario_id"]
-ROWS_PER_TRAIN_PARTITION = 500_000
 
 
 class GateFailure(RuntimeError):
@@ -201,9 +200,12 @@ class TrainingRun:
         return spark.read.schema(RUN_SCHEMA).json(self.runs_path)
 
 
-def _run_key(spark: SparkSession, data_dir: str, params: T.TrainParams) -> str:
-    files = sorted(spark.read.parquet(table_path(data_dir, "turbine_scenarios")).inputFiles())
-    text = json.dumps({"files": files, "params": asdict(params)}, sort_keys=True)
+def _run_key(spark: SparkSession, data_dir: str, params: T.TrainParams, gate: tuple[float, float]) -> str:
+    """Names a run by its input files (with size and time, so that replaced data counts as new), parameters, gate and features."""
+    facts = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = spark.read.parquet(table_path(data_dir, "turbine_scenarios")).select(*facts).distinct().collect()
+    text = json.dumps({"files": sorted([str(x) for x in f] for f in files), "params": asdict(params), "gate": gate,
+                       "features": list(FEATURES.model_order)}, sort_keys=True)
     return hashlib.md5(text.encode()).hexdigest()
 
 
@@ -211,7 +213,9 @@ def _load_run(spark: SparkSession, key: str) -> TrainingRun | None:
     path = f"{stable_folder(spark, 'training-runs')}/{key}"
     try:
         row = spark.read.schema("record string").json(path).first()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if row is None:
         return None
@@ -221,7 +225,7 @@ def _load_run(spark: SparkSession, key: str) -> TrainingRun | None:
 def training_run(spark: SparkSession, data_dir: str, params: T.TrainParams = T.TrainParams(),
                  min_r2: float = 0.85, max_smape: float = 20.0) -> TrainingRun:
     """Fit, score, select and gate once per input and parameters; later calls reuse the run."""
-    key = _run_key(spark, data_dir, params)
+    key = _run_key(spark, data_dir, params, (min_r2, max_smape))
     found = _load_run(spark, key)
     if found is not None:
         return found
@@ -229,9 +233,8 @@ def training_run(spark: SparkSession, data_dir: str, params: T.TrainParams = T.T
     ts = training_rows(spark, data_dir)
     train = cut_lineage(ts.where(F.col("split") == "train"))
     n_train = train.count()
-    # Iterative fits run one job per boosting round or tree level; size the
-    # partitions from the row count so each task has real work.
-    train = cut_lineage(train.repartition(max(1, math.ceil(n_train / ROWS_PER_TRAIN_PARTITION))))
+    # The forest draws its samples row by row in each partition: the same rows in the same places give the same forest.
+    train = cut_lineage(train.repartition(params.partitions, *KEYS).sortWithinPartitions(*KEYS))
     metrics, versions = [], {}
     for name in T.CANDIDATES:
         model = T.fit_candidate(name, train, params)

@@ -13,6 +13,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,9 @@ class ModelRegistry:
     def serving_version(self) -> str | None:
         try:
             df = self.spark.read.schema(SERVING_SCHEMA).json(f"{self.root}/serving")
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = df.orderBy(F.desc("promoted_at"), F.desc("version")).first()
         return row["version"] if row else None

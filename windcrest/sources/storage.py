@@ -40,8 +40,14 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def stable_folder(spark: SparkSession, name: str) -> str:
-    """A named folder under the shared root that later runs find again (registries)."""
-    return f"{shared_root(spark)}/{name}"
+    """A named folder that later sessions find again (model registry, training runs).
+
+    It lies in ``spark.windcrest.dir`` if the session sets that, else directly
+    in ``spark.checkpoint.dir``. The context's own checkpoint folder is new in
+    every session, so it only serves where neither is set.
+    """
+    root = spark.conf.get("spark.windcrest.dir", None) or spark.conf.get("spark.checkpoint.dir", None) or shared_root(spark)
+    return f"{root.rstrip('/')}/{name}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
