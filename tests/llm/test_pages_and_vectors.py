@@ -85,3 +85,10 @@ def test_no_link_below_the_limit(vectors):
     true = (x @ x.T >= 0.95).sum(1) - 1
     got = {r.vec_id: r.n_links for r in embeddings.near_duplicates(vectors.where("vec_id < 1500")).collect()}
     assert all(got[i] <= true[k] for k, (i, _) in enumerate(rows))
+
+
+def test_urls_without_a_rule_follow_what_the_rules_say_of_their_folder(spark):
+    # Invented URLs: in com, the rules block /en/ and allow the rest; no rule covers org.
+    rows = [(i, f"https://site{i % 7}.example.{'org' if i >= 300 else 'com'}/{'en' if i % 2 else 'de'}/{i}") for i in range(400)]
+    got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).where("page_id >= 300").collect()
+    assert {(r.path[:4], r.rule, r.verdict) for r in got} == {("/en/", None, "block"), ("/de/", None, "allow")}

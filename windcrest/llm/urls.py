@@ -61,9 +61,9 @@ def lexical_features(url: Column) -> dict[str, Column]:
     return {k: v.cast("double") for k, v in whole.items()}
 
 
-def suffixes(url: Column) -> Column:
-    """The last label of the host, and the first folder of the path below it."""
-    return F.concat(F.regexp_extract(host(url), r"([^.]*)$", 1), F.lit("/"), F.regexp_extract(path(url), r"^/([^/]*)/", 1))
+def suffixes(url: Column) -> dict[str, Column]:
+    """The last label of the host and the first folder of the path, which many hosts share."""
+    return {"ending": F.regexp_extract(host(url), r"([^.]*)$", 1), "folder": F.regexp_extract(path(url), r"^/([^/]*)/", 1)}
 
 
 class UrlJudge:
@@ -71,23 +71,26 @@ class UrlJudge:
 
     def __init__(self, labelled: DataFrame, fit_rows: int = FIT_ROWS):
         sample = labelled.where(hash_share(F.col("url"), labelled.count(), fit_rows))
-        rows = written(sample.select(F.col("blocked").cast("double").alias("label"), suffixes(F.col("url")).alias("suffix"),
-                                     (F.pmod(F.xxhash64("url"), F.lit(2)) == 0).alias("counted"),
-                                     *[c.alias(n) for n, c in lexical_features(F.col("url")).items()]).repartition(1), "urls")
+        known = {**suffixes(F.col("url")), **lexical_features(F.col("url"))}
+        rows = written(sample.select(F.col("blocked").cast("double").alias("label"), (F.pmod(F.xxhash64("url"), F.lit(2)) == 0).alias("counted"),
+                                     *[c.alias(n) for n, c in known.items()]).repartition(1), "urls")
         self.share = rows.agg(F.avg("label")).first()[0] or 0.0
         # One half of the sample gives the suffix statistics, so that the trees learn from rows these haven't seen.
-        self.stats = written(rows.where("counted").groupBy("suffix").agg(
-            ((F.sum("label") + 2 * self.share) / (F.count("*") + 2)).alias("suffix_blocked"), F.log(F.count("*") + 1.0).alias("suffix_seen")), "suffixes")
-        names = [*lexical_features(F.lit("")), "suffix_blocked", "suffix_seen"]
+        # Each suffix counts alone: a new ending still tells something by its folder.
+        smoothed = (F.sum("label") + 2 * self.share) / (F.count("*") + 2)
+        self.stats = {n: written(rows.where("counted").groupBy(n).agg(smoothed.alias(f"{n}_blocked")), n) for n in suffixes(F.lit(""))}
+        names = [*lexical_features(F.lit("")), *[f"{n}_blocked" for n in self.stats]]
         self.score = BoostedScore(self._with_stats(rows.where("NOT counted")), names)
 
     def _with_stats(self, rows: DataFrame) -> DataFrame:
-        known = rows.join(F.broadcast(self.stats), "suffix", "left")  # no more rows than the sample
-        return known.fillna({"suffix_blocked": self.share, "suffix_seen": 0.0})
+        for name, table in self.stats.items():
+            rows = rows.join(F.broadcast(table), name, "left").fillna({f"{name}_blocked": self.share})  # no more rows than the sample
+        return rows
 
     def blocked_score(self, pages: DataFrame) -> DataFrame:
         """``pages`` (with a column url) with ``score``: how likely the URL is to be blocked."""
-        marked = self._with_stats(pages.select("*", suffixes(F.col("url")).alias("suffix"), *[c.alias(n) for n, c in lexical_features(F.col("url")).items()]))
+        marked = self._with_stats(pages.select(
+            "*", *[c.alias(n) for n, c in {**suffixes(F.col("url")), **lexical_features(F.col("url"))}.items()]))
         return marked.select(*pages.columns, F.expr(self.score.sql()).alias("score"))
 
 
