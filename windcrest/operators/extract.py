@@ -79,41 +79,50 @@ def present(contract: RawContract = RAW) -> Column:
     return cond
 
 
-def project(df: DataFrame, contract: ScenarioContract = SCENARIO) -> DataFrame:
-    """Raw fields to scenario columns: ids, inputs as double, count and target.
+def projected(contract: ScenarioContract = SCENARIO) -> dict[str, Column]:
+    """The scenario columns besides the ids, over raw rows.
 
     ``num_turbines`` is the element count of the target's source array and
     ``total_power`` its sum in double (both null for a null array; an empty
-    array sums to 0). No row is filtered.
+    array sums to 0).
     """
-    src = F.col(contract.target_source)
+    return {
+        **{c: F.col(c).cast("double") for c in contract.features if c != "num_turbines"},
+        "num_turbines": C.element_count(F.col(contract.count_source)),
+        contract.target: C.reduce_array(F.col(contract.target_source), contract.target_aggregation),
+    }
+
+
+def project(df: DataFrame, contract: ScenarioContract = SCENARIO) -> DataFrame:
+    """Raw fields to scenario columns: ids, inputs as double, count and target. No row is filtered."""
     return df.select(
         *[F.col(c) for c in contract.identifiers],
-        *[F.col(c).cast("double").alias(c) for c in contract.features if c != "num_turbines"],
-        C.element_count(F.col(contract.count_source)).alias("num_turbines"),
-        C.reduce_array(src, contract.target_aggregation).alias(contract.target),
+        *[c.alias(n) for n, c in projected(contract).items()],
         *[F.col(c) for c in df.columns if c == "file_id"],
     )
 
 
-def clean_scenarios(raw: DataFrame, contract: ScenarioContract = SCENARIO) -> DataFrame:
-    """The clean scenario table (one row per kept key), in contract column order.
+def single_versions(raw: DataFrame, values: dict[str, Column], contract: ScenarioContract = SCENARIO) -> DataFrame:
+    """One row per key whose valid raw rows all agree, with ``values`` of that version.
 
-    One shuffle on the key: per key, the smallest and largest full valid row
-    (all six raw value columns) are kept by a partially aggregated min/max;
-    they are equal exactly when the key has one distinct valid version.
+    One partially aggregated shuffle on the key. Versions are told apart by two
+    64-bit hashes of all raw values, so no array crosses the shuffle unless one
+    of ``values`` is an array.
     """
     key = list(contract.identifiers)
-    versions = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    per_key = (
-        raw.where(present())
-        .where(is_valid_raw())
-        .groupBy(*key)
-        .agg(F.min(versions).alias("_lo"), F.max(versions).alias("_hi"))
-        .where(F.col("_lo") == F.col("_hi"))
-        .select(*key, *[F.col(f"_lo.{c}").alias(c) for c in VALUE_COLUMNS])
-    )
-    return project(per_key, contract).select(*contract.columns)
+    marks = {"_mark": F.xxhash64(*VALUE_COLUMNS), "_mark2": F.xxhash64(F.lit("second"), *VALUE_COLUMNS)}
+    versions = raw.where(present()).where(is_valid_raw()).select(
+        *key, *[c.alias(n) for n, c in (marks | values).items()])
+    same = F.lit(True)
+    for m in marks:
+        same = same & (F.min(m) == F.max(m))
+    per_key = versions.groupBy(*key).agg(same.alias("_same"), *[F.min(n).alias(n) for n in values])
+    return per_key.where("_same").drop("_same")
+
+
+def clean_scenarios(raw: DataFrame, contract: ScenarioContract = SCENARIO) -> DataFrame:
+    """The clean scenario table (one row per kept key), in contract column order."""
+    return single_versions(raw, projected(contract), contract).select(*contract.columns)
 
 
 def rejected_rows(raw: DataFrame, contract: ScenarioContract = SCENARIO) -> DataFrame:
@@ -124,13 +133,8 @@ def rejected_rows(raw: DataFrame, contract: ScenarioContract = SCENARIO) -> Data
     """
     key = list(contract.identifiers)
     valid = raw.where(present()).where(is_valid_raw())
-    versions = F.struct(*[F.col(c) for c in VALUE_COLUMNS])
-    conflicts = (
-        valid.groupBy(*key)
-        .agg(F.min(versions).alias("_lo"), F.max(versions).alias("_hi"))
-        .where(F.col("_lo") != F.col("_hi"))
-        .select(*key)
-    )
+    mark = F.xxhash64(*VALUE_COLUMNS)
+    conflicts = valid.groupBy(*key).agg((F.min(mark) != F.max(mark)).alias("_differ")).where("_differ").select(*key)
     invalid = raw.where(~is_valid_raw()).withColumn("rule", first_failed_rule())
     conflicting = valid.join(conflicts, key, "left_semi").withColumn("rule", F.lit("conflicting_versions"))
     return invalid.unionByName(conflicting)

@@ -269,7 +269,7 @@ def validated(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 def validate_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid and failed layouts and rows per split of the feature table.
 
-    ``run_feature_validation`` is the stage form that also writes validated
+    ``profiles.run_feature_validation`` is the stage form that also writes validated
     copies, the profile, its fingerprint, similarity results and warnings, and
     fails when any layout failed.
     """

@@ -72,13 +72,16 @@ def write_training_set(ts: DataFrame, out: str) -> None:
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine float features and the kW label of every validated scenario, written per split."""
+    """Nine float features and the kW label of every validated scenario, written per split.
+
+    Unpaired rows and missing values in what was stored are an error.
+    """
     ts = training_rows(spark, data_dir)
     out = run_folder(spark, "training-set")
     write_training_set(ts, out)
-    x = read_table(spark, f"{out}/X")
-    y = read_table(spark, f"{out}/y").drop("split")
-    return x.join(y, KEYS).select(*ts.columns)
+    x, y = read_table(spark, f"{out}/X"), read_table(spark, f"{out}/y")
+    check_alignment(T.align_xy(x, y, KEYS))
+    return x.join(y.drop("split"), KEYS).select(*ts.columns)
 
 
 ALIGN_FEATURES_LABELS_SQL = f"""
@@ -231,6 +234,7 @@ def training_run(spark: SparkSession, data_dir: str, params: T.TrainParams = T.T
         return found
     reg = registry(spark)
     ts = training_rows(spark, data_dir)
+    check_alignment(T.align_xy(ts.drop(FEATURES.label), ts.select(*KEYS, "split", FEATURES.label), KEYS))
     train = cut_lineage(ts.where(F.col("split") == "train"))
     n_train = train.count()
     # The forest draws its samples row by row in each partition: the same rows in the same places give the same forest.
