@@ -14,6 +14,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from windcrest.functions.contracts import FEATURES, FeatureSpec
 from windcrest.functions.features import model_feature_columns
@@ -225,3 +226,21 @@ def promotion_gate(best: DataFrame, min_r2: float = 0.85, max_smape: float = 20.
 def clipped_kw(p: Column) -> Column:
     """Serving output: clipped at 0 (NaN as 0), rounded half-even to 2 decimals; null stays null."""
     return F.when(p.isNotNull(), F.bround(F.greatest(F.lit(0.0), F.nanvl(p, F.lit(0.0))), 2))
+
+
+def weak_spots(scored: DataFrame) -> DataFrame:
+    """Errors of clipped predictions per split by whole m/s of wind speed and by layout.
+
+    ``scored`` has split, layout_id, wind_speed, label and prediction.
+    ``smape_share`` is a bucket's part of its split's summed relative errors.
+    """
+    label, p = F.col("label"), _clip(F.col("prediction"))
+    kinds = F.array(F.struct(F.lit("wind_speed").alias("dimension"), F.floor("wind_speed").cast("string").alias("bucket")),
+                    F.struct(F.lit("layout").alias("dimension"), F.col("layout_id").alias("bucket")))
+    rows = scored.select("split", "label", (label - p).alias("r"), (2 * F.abs(label - p) / (F.abs(label) + F.abs(p) + 1e-8)).alias("e"),
+                         F.inline(kinds))
+    buckets = rows.groupBy("split", "dimension", "bucket").agg(
+        F.count("*").alias("rows"), F.avg("label").alias("mean_label"), F.avg("r").alias("bias"),
+        F.sqrt(F.avg(F.col("r") * F.col("r"))).alias("rmse"), (100 * F.avg("e")).alias("smape"), F.sum("e").alias("total"))
+    whole = F.sum("total").over(Window.partitionBy("split", "dimension"))
+    return buckets.withColumn("smape_share", F.when(whole != 0, F.try_divide("total", whole))).drop("total")

@@ -342,6 +342,14 @@ def residual_analysis(spark: SparkSession, data_dir: str, bins: int = 50) -> Dat
     return residual_bins(scored, bins)
 
 
+def find_model_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where does the selected model err most, by wind speed and by layout?"""
+    model, _ = selected_model(spark, data_dir)
+    rows = training_rows(spark, data_dir)
+    speeds = S.clean(spark, data_dir).select(*KEYS, "wind_speed")
+    return T.weak_spots(T.predict(model, rows).join(speeds, KEYS))
+
+
 def residual_bins(scored: DataFrame, bins: int = 50) -> DataFrame:
     bounds = scored.agg(F.min("r").alias("_a"), F.max("r").alias("_b"))
     j = scored.crossJoin(F.broadcast(bounds))

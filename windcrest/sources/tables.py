@@ -1,7 +1,9 @@
-"""Parquet, nested and report readers and writers."""
+"""Readers and writers of Parquet tables, nested layouts, reports, CSV baselines and log files."""
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,9 +15,10 @@ from pyspark.sql.types import (
     StructField,
     StructType,
 )
+from pyspark.sql.window import Window
 
-from windcrest.operators.common import join_small
-from windcrest.sources.storage import table_path
+from windcrest.operators.common import join_small, require_columns
+from windcrest.sources.storage import materialize, table_path
 
 RAW_SCENARIO_SCHEMA = StructType(
     [
@@ -142,3 +145,48 @@ def read_nested_layouts(spark: SparkSession, path: str) -> DataFrame:
         "s.yaw_angles",
         "file_id",
     )
+
+
+BASELINE_TYPES = {
+    "wind_speed": "double", "wind_direction": "double", "turbulence_intensity": "double", "num_turbines": "bigint",
+    "prediction_kw": "double",
+}
+
+
+def read_baseline_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The drift monitor's baseline from CSV with a header; columns go by name, in any order.
+
+    An empty field is null. A missing file or column, or a field that doesn't
+    fit its column's type, is an error.
+    """
+    fields = spark.read.csv(path, header=True, inferSchema=False)
+    require_columns(fields, list(BASELINE_TYPES), path)
+
+    def typed(name, kind):
+        text = F.col(name)
+        wrong = F.raise_error(F.concat(F.lit(f"{name} is no {kind}: "), text)).cast(kind)
+        return F.coalesce(text.try_cast(kind), F.when(text.isNotNull(), wrong)).alias(name)
+
+    return fields.select(*[typed(n, k) for n, k in BASELINE_TYPES.items()])
+
+
+def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """(log_file, line_no, line) of every line of the text files at any depth below ``folder`` (an absolute path).
+
+    Large files are read in blocks by several tasks: a line's number is its
+    place in its block after the lines of the file's earlier blocks. Names that
+    start with a dot or underscore are skipped; without any file it is an error.
+    """
+    text = spark.read.option("recursiveFileLookup", True).text(folder)
+    if not text.inputFiles():
+        raise FileNotFoundError(f"no log file in {folder}")
+    lines = materialize(text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"), F.col("value").alias("line")), spark, "log-lines")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("path", "block").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    starts = blocks.select("path", "block", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    decoded = F.url_decode(F.replace(F.regexp_replace("path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    below = len(urlsplit(folder).path.rstrip("/")) + 2
+    return join_small(lines, starts, ["path", "block"]).select(
+        F.substring(decoded, below, 1 << 30).alias("log_file"), (F.col("place") + F.col("shift")).alias("line_no"), "line")
