@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from oracle import rows_of
 from windcrest.operators import serve, train
-from windcrest.plans import profiles
+from windcrest.plans import profiles, serving
 from windcrest.plans.checks import StageFailure
 from windcrest.sources import tables
 
@@ -76,3 +76,29 @@ def test_feature_validation_stores_its_outputs_and_fails(spark, sf001, tmp_path)
     kept = spark.read.parquet(str(tmp_path / "out" / "validated"))
     assert kept.count() and not kept.groupBy("layout_id").count().where(F.col("count") == 1).count()
     assert spark.read.json(str(tmp_path / "out" / "fingerprint")).count() == 1
+
+
+def test_nested_layouts_become_flat_rows(spark, tmp_path):
+    path = f"file://{tmp_path}/nested"
+    one = ("s1", 7.5, float("nan"), None, [1.0, None], [], None)
+    rows = [(1, "Layout000", True, [one, one]), (1, "Layout001", True, []), (2, "notes", None, None)]
+    spark.createDataFrame(rows, tables.NESTED_LAYOUT_SCHEMA).write.parquet(path)
+    got = tables.read_nested_layouts(spark, path)
+    assert got.columns == tables.RAW_SCENARIO_SCHEMA.fieldNames()
+    assert rows_of(got) == rows_of(spark.createDataFrame([("Layout000", *one, 1)] * 2, tables.RAW_SCENARIO_SCHEMA))
+
+
+def test_prediction_log_takes_each_record_once(spark, tmp_path):
+    path = f"file://{tmp_path}/log"
+
+    def entries(*keys):
+        when = dt.datetime(2026, 4, 1)
+        return spark.createDataFrame([(c, p, 8.0, 270.0, 0.1, 12, 99.5, "v1", when) for c, p in keys], serving.ENTRY_SCHEMA)
+
+    assert serving.append_prediction_log(entries(("a", 0), ("a", 1)), path)
+    assert serving.append_prediction_log(entries(("a", 0), ("a", 1), ("b", 0)), path)
+    log = spark.read.schema(serving.ENTRY_SCHEMA).json(path)
+    assert sorted((r.request_id, r.position) for r in log.collect()) == [("a", 0), ("a", 1), ("b", 0)]
+    for batch, keys in ((0, [("c", 0)]), (1, [("d", 0)]), (1, [("d", 0)])):  # the last one is a replay
+        assert serving.append_prediction_log(entries(*keys), f"{path}-stream", batch)
+    assert spark.read.schema(serving.ENTRY_SCHEMA).json(f"{path}-stream").count() == 2

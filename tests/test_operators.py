@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from windcrest.operators import profile as P
 from windcrest.operators import raw_checks as R
 from windcrest.operators import table_checks as TC
 from windcrest.operators import train as T
-from windcrest.operators.ranks import exact_percentiles, ks_statistic
+from windcrest.operators.ranks import exact_percentiles, ks_statistic, ks_statistics
 from windcrest.operators.serve import curve_summary
 from windcrest.operators.split import assign_splits, two_stage_sample
 
@@ -218,3 +219,25 @@ def test_two_stage_sample_matches_full_ranking(spark):
             .where(F.col("_r") <= 3333).drop("_r"))
     assert len(chosen) == 3
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_pairs_of_samples_are_compared_over_many_buckets(spark):
+    rng = np.random.default_rng(3)
+    sides = {"x": rng.integers(0, 300, 700), "y": rng.integers(50, 350, 400), "z": rng.integers(0, 900, 500), "none": []}
+    rows = [("g", s, float(v)) for s, values in sides.items() for v in values] + [("g", "x", None), ("g", "y", float("nan"))]
+    long = spark.createDataFrame(rows, "g string, side string, value double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)  # so that every bucket stays apart
+    try:
+        got = {(r.a, r.b): r for r in ks_statistics(long, ["g"], "side", [("x", "y"), ("x", "z"), ("x", "none")]).collect()}
+        quarters = exact_percentiles(long, ["side"], [0.25, 0.9]).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert set(got) == {("x", "y"), ("x", "z")}
+    for (a, b), r in got.items():
+        every = np.arange(900)
+        share = [np.searchsorted(np.sort(sides[s]), every, side="right") / len(sides[s]) for s in (a, b)]
+        assert (r.n, r.m) == (len(sides[a]), len(sides[b]))
+        assert abs(r.d - np.abs(share[0] - share[1]).max()) < 1e-12
+    assert {r.side for r in quarters} == {"x", "y", "z"}
+    for r in quarters:
+        assert (r.p_0, r.p_1) == pytest.approx(tuple(np.quantile(sides[r.side], [0.25, 0.9])))

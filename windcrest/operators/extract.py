@@ -102,22 +102,28 @@ def project(df: DataFrame, contract: ScenarioContract = SCENARIO) -> DataFrame:
     )
 
 
+def marked_versions(raw: DataFrame, values: dict[str, Column], contract: ScenarioContract = SCENARIO) -> DataFrame:
+    """The valid raw rows as key, ``values`` and two 64-bit hashes of all raw values, which tell versions apart."""
+    marks = {"_mark": F.xxhash64(*VALUE_COLUMNS), "_mark2": F.xxhash64(F.lit("second"), *VALUE_COLUMNS)}
+    return raw.where(present()).where(is_valid_raw()).select(
+        *contract.identifiers, *[c.alias(n) for n, c in (marks | values).items()])
+
+
+def agreed_versions(versions: DataFrame, contract: ScenarioContract = SCENARIO) -> DataFrame:
+    """One row per key whose rows of :func:`marked_versions` all agree: one partially aggregated shuffle on the key."""
+    key = list(contract.identifiers)
+    same = (F.min("_mark") == F.max("_mark")) & (F.min("_mark2") == F.max("_mark2"))
+    names = [c for c in versions.columns if c not in (*key, "_mark", "_mark2")]
+    per_key = versions.groupBy(*key).agg(same.alias("_same"), *[F.min(n).alias(n) for n in names])
+    return per_key.where("_same").drop("_same")
+
+
 def single_versions(raw: DataFrame, values: dict[str, Column], contract: ScenarioContract = SCENARIO) -> DataFrame:
     """One row per key whose valid raw rows all agree, with ``values`` of that version.
 
-    One partially aggregated shuffle on the key. Versions are told apart by two
-    64-bit hashes of all raw values, so no array crosses the shuffle unless one
-    of ``values`` is an array.
+    No array crosses the shuffle unless one of ``values`` is an array.
     """
-    key = list(contract.identifiers)
-    marks = {"_mark": F.xxhash64(*VALUE_COLUMNS), "_mark2": F.xxhash64(F.lit("second"), *VALUE_COLUMNS)}
-    versions = raw.where(present()).where(is_valid_raw()).select(
-        *key, *[c.alias(n) for n, c in (marks | values).items()])
-    same = F.lit(True)
-    for m in marks:
-        same = same & (F.min(m) == F.max(m))
-    per_key = versions.groupBy(*key).agg(same.alias("_same"), *[F.min(n).alias(n) for n in values])
-    return per_key.where("_same").drop("_same")
+    return agreed_versions(marked_versions(raw, values, contract), contract)
 
 
 def clean_scenarios(raw: DataFrame, contract: ScenarioContract = SCENARIO) -> DataFrame:

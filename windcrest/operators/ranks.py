@@ -4,13 +4,13 @@ A window partitioned by group would put a whole group (often a whole column)
 into one task. Instead:
 
 1. count rows per distinct (group, value), so ties collapse map-side;
-2. cut each group's distinct values into ``buckets`` ranges at approximate
-   quantiles (a bounded sketch per group);
-3. run the cumulative sum inside each (group, bucket), which is bounded;
+2. range-partition those counts by (group, value), so each partition is one
+   bucket of neighbouring values, and write them with their bucket's number;
+3. run the cumulative sum inside each (group, bucket);
 4. add each bucket's offset, a running sum over the small per-bucket totals.
 
-The result is exact: approximate quantiles only decide where the buckets are
-cut, never a rank.
+Buckets follow the session's shuffle partitions, at every size. They only
+decide where sums are cut, never a rank, so the result is exact.
 """
 
 from __future__ import annotations
@@ -19,53 +19,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windcrest.operators.common import join_small
+from windcrest.sources.storage import materialize
 
-# Distinct values per (group, bucket) we aim for; bounds one window task.
-TARGET_BUCKET_ROWS = 1_000_000
-# Cut points computed per group; a group uses every k-th of them.
-MAX_BUCKETS = 256
 
-
-def cumulative(
-    counts: DataFrame,
-    groups: list[str],
-    value: str,
-    count_cols: list[str],
-    target_rows: int = TARGET_BUCKET_ROWS,
-) -> DataFrame:
+def cumulative(counts: DataFrame, groups: list[str], value: str, count_cols: list[str]) -> DataFrame:
     """Add ``cum_<c>`` (rows with value <= this value) and ``total_<c>`` per group.
 
     ``counts`` holds one row per distinct (groups, value) with count columns.
-    Each group gets about ceil(distinct values / target_rows) buckets, cut at
-    approximate quantiles of its distinct values, so both the running-sum
-    tasks and the per-bucket offset table stay bounded.
     """
-    probs = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    need = F.ceil(F.col("_distinct") / F.lit(float(target_rows)))
-    step = F.greatest(F.lit(1), F.floor(F.lit(float(MAX_BUCKETS)) / need)).cast("int")
-    stats = counts.groupBy(*groups).agg(
-        F.percentile_approx(value, probs, 10000).alias("_all_cuts"),
-        F.count(F.lit(1)).alias("_distinct"),
-        *[F.sum(c).alias(f"total_{c}") for c in count_cols],
-    ).select(
-        *groups,
-        F.filter(F.col("_all_cuts"), lambda b, i: ((i + 1) % step) == 0).alias("_cuts"),
-        *[f"total_{c}" for c in count_cols],
-    )
-    bucket = F.size(F.filter(F.col("_cuts"), lambda b: b < F.col(value)))
-    tagged = join_small(counts, stats, groups).withColumn("_bucket", bucket).drop("_cuts")
-    w_in = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = tagged.select("*", *[F.sum(c).over(w_in).alias(f"_local_{c}") for c in count_cols])
-    per_bucket = tagged.groupBy(*groups, "_bucket").agg(*[F.sum(c).alias(f"_bt_{c}") for c in count_cols])
-    w_off = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *groups, "_bucket", *[F.coalesce(F.sum(f"_bt_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in count_cols]
+    cut = counts.repartitionByRange(*groups, value).withColumn("_bucket", F.spark_partition_id())
+    cut = materialize(cut, counts.sparkSession, "ranked-values")
+    whole = Window.partitionBy(*groups)
+    before = whole.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*groups, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    offsets = cut.groupBy(*groups, "_bucket").agg(*[F.sum(c).alias(c) for c in count_cols]).select(
+        *groups, "_bucket",
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in count_cols],
+        *[F.sum(c).over(whole).alias(f"total_{c}") for c in count_cols],
     )
-    out = join_small(local, offsets, [*groups, "_bucket"])
-    return out.select(
-        *[F.col(c) for c in counts.columns],
+    local = cut.select("*", *[F.sum(c).over(inside).alias(f"_local_{c}") for c in count_cols])
+    return join_small(local, offsets, [*groups, "_bucket"]).select(
+        *counts.columns,
         *[(F.col(f"_off_{c}") + F.col(f"_local_{c}")).alias(f"cum_{c}") for c in count_cols],
-        *[F.col(f"total_{c}") for c in count_cols],
+        *[f"total_{c}" for c in count_cols],
     )
 
 
@@ -91,65 +67,56 @@ def exact_percentiles(
     Returns one row per group with columns ``p_<i>`` for each probability (in
     order). Missing values are dropped; an all-missing group has no row.
     """
-    counts = counts if counts is not None else value_counts(long, groups, value)
-    cum = cumulative(counts, groups, value, ["n"])
-    totals = counts.groupBy(*groups).agg(F.sum("n").alias("total_n"))
-    targets = totals.select(
-        *groups,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_q"),
-                        F.floor(F.lit(p) * (F.col("total_n") - 1)).cast("long").alias("_lo"),
-                        F.ceil(F.lit(p) * (F.col("total_n") - 1)).cast("long").alias("_hi"),
-                        (F.lit(p) * (F.col("total_n") - 1) - F.floor(F.lit(p) * (F.col("total_n") - 1))).alias("_frac"),
-                    )
-                    for i, p in enumerate(probs)
-                ]
-            )
-        ).alias("t"),
-    ).select(*groups, "t.*")
-    below = F.col("cum_n") - F.col("n")
-    hits = join_small(cum.select(*groups, value, "n", "cum_n"), targets, groups).where(
-        ((below <= F.col("_lo")) & (F.col("_lo") < F.col("cum_n")))
-        | ((below <= F.col("_hi")) & (F.col("_hi") < F.col("cum_n")))
-    )
-    picked = hits.groupBy(*groups, "_q").agg(
-        F.max(F.when((below <= F.col("_lo")) & (F.col("_lo") < F.col("cum_n")), F.col(value))).alias("_vlo"),
-        F.max(F.when((below <= F.col("_hi")) & (F.col("_hi") < F.col("cum_n")), F.col(value))).alias("_vhi"),
-        F.first("_frac").alias("_frac"),
-    )
-    interp = picked.select(
-        *groups, "_q", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias("_p")
-    )
-    return interp.groupBy(*groups).pivot("_q", list(range(len(probs)))).agg(F.first("_p")).select(
-        *groups, *[F.col(str(i)).cast("double").alias(f"p_{i}") for i in range(len(probs))]
+    cum = cumulative(counts if counts is not None else value_counts(long, groups, value), groups, value, ["n"])
+
+    def at(place):  # the value at a place of the sorted rows, counted from 0
+        return F.max(F.when((F.col("cum_n") - F.col("n") <= place) & (place < F.col("cum_n")), F.col(value)))
+
+    places = [F.lit(p) * (F.col("total_n") - 1) for p in probs]
+    picked = cum.groupBy(*groups).agg(
+        *[at(F.floor(x)).alias(f"_low{i}") for i, x in enumerate(places)],
+        *[at(F.ceil(x)).alias(f"_high{i}") for i, x in enumerate(places)],
+        *[F.max(x - F.floor(x)).alias(f"_part{i}") for i, x in enumerate(places)],
     )
+    return picked.select(*groups, *[
+        (F.col(f"_low{i}") + (F.col(f"_high{i}") - F.col(f"_low{i}")) * F.col(f"_part{i}")).cast("double").alias(f"p_{i}")
+        for i in range(len(probs))
+    ])
 
 
-def ks_statistic(long: DataFrame, groups: list[str], side: str, a: str, b: str, value: str = "value") -> DataFrame:
-    """Two-sample KS statistic per group: max |F_a(x) - F_b(x)| over all values.
+def ks_statistics(long: DataFrame, groups: list[str], side: str, pairs: list[tuple[str, str]],
+                  value: str = "value") -> DataFrame:
+    """Two-sample KS statistic per group and pair of sides: max |F_a(x) - F_b(x)| over all values.
 
-    ``long`` holds (groups..., side, value); ties are handled together because
-    the distribution functions are evaluated after each distinct value.
-    Returns groups, n (side a count), m (side b count) and d; a group where a
-    side has no values gives no row.
+    ``long`` holds (groups..., side, value). All sides are counted in one pass;
+    ties are handled together because the distribution functions are evaluated
+    after each distinct value. Returns groups, a, b, n (values of side a), m
+    (of side b) and d; where a side has no values there is no row.
     """
     v = F.col(value)
+    names = {s: f"n{i}" for i, s in enumerate(dict.fromkeys(s for pair in pairs for s in pair))}
     counts = (
-        long.where(v.isNotNull() & ~F.isnan(v) & F.col(side).isin(a, b))
+        long.where(v.isNotNull() & ~F.isnan(v) & F.col(side).isin(*names))
         .groupBy(*groups, value)
-        .agg(
-            F.count_if(F.col(side) == a).cast("long").alias("na"),
-            F.count_if(F.col(side) == b).cast("long").alias("nb"),
-        )
+        .agg(*[F.count_if(F.col(side) == s).cast("long").alias(n) for s, n in names.items()])
     )
-    cum = cumulative(counts, groups, value, ["na", "nb"])
-    gap = F.abs(F.col("cum_na") / F.col("total_na") - F.col("cum_nb") / F.col("total_nb"))
-    return (
-        cum.where((F.col("total_na") > 0) & (F.col("total_nb") > 0))
-        .groupBy(*groups)
-        .agg(F.first("total_na").alias("n"), F.first("total_nb").alias("m"), F.max(gap).alias("d"))
+    cum = cumulative(counts, groups, value, list(names.values()))
+
+    def share(s):
+        return F.try_divide(f"cum_{names[s]}", f"total_{names[s]}")
+
+    gaps = cum.groupBy(*groups).agg(
+        *[F.max(F.abs(share(a) - share(b))).alias(f"_d{i}") for i, (a, b) in enumerate(pairs)],
+        *[F.max(f"total_{n}").alias(n) for n in names.values()],
     )
+    rows = F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(names[a]).alias("n"), F.col(names[b]).alias("m"),
+                 F.col(f"_d{i}").alias("d"))
+        for i, (a, b) in enumerate(pairs)
+    ])
+    return gaps.select(*groups, F.inline(rows)).where("d IS NOT NULL")
 
+
+def ks_statistic(long: DataFrame, groups: list[str], side: str, a: str, b: str, value: str = "value") -> DataFrame:
+    """:func:`ks_statistics` of one pair: groups, n, m and d."""
+    return ks_statistics(long, groups, side, [(a, b)], value).drop("a", "b")

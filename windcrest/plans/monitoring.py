@@ -65,8 +65,10 @@ def aligned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_for_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline and recent entries side by side on their shared columns, tagged by side."""
-    return aligned(spark, data_dir)
+    """Baseline and recent entries side by side on their shared columns, tagged by side; a report counts each side's rows."""
+    both = aligned(spark, data_dir)
+    write_report(both.groupBy("side").agg(F.count("*").alias("rows")), f"{run_folder(spark, 'drift-sides')}/rows")
+    return both
 
 
 def monitor_drift(spark: SparkSession, data_dir: str) -> DataFrame:

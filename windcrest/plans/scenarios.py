@@ -15,7 +15,7 @@ from windcrest.functions.contracts import FEATURES, SCENARIO
 from windcrest.functions.features import add_features
 from windcrest.operators import extract as X
 from windcrest.operators.split import assign_splits, hashed_split, split_groups
-from windcrest.sources.storage import run_folder
+from windcrest.sources.storage import materialize, run_folder
 from windcrest.sources.tables import read_named, read_table, write_partitioned
 
 # ----------------------------------------------------------------- inputs
@@ -30,8 +30,13 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.clean_scenarios(raw_scenarios(spark, data_dir))
 
 
+def stored_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean scenario table, written once for jobs that read it several times."""
+    return materialize(clean(spark, data_dir), spark, "clean")
+
+
 def with_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split_groups(clean(spark, data_dir))
+    return split_groups(stored_clean(spark, data_dir))
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from windcrest.operators import train as T
 from windcrest.plans import checks as CK
 from windcrest.plans import scenarios as S
 from windcrest.sources.models import ModelRegistry
-from windcrest.sources.storage import cut_lineage, run_folder, stable_folder, table_path
+from windcrest.sources.storage import cut_lineage, file_facts, run_folder, stable_folder, table_path
 from windcrest.sources.tables import read_table, write_partitioned, write_report
 
 RUN_SCHEMA = (
@@ -205,9 +205,8 @@ class TrainingRun:
 
 def _run_key(spark: SparkSession, data_dir: str, params: T.TrainParams, gate: tuple[float, float]) -> str:
     """Names a run by its input files (with size and time, so that replaced data counts as new), parameters, gate and features."""
-    facts = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
-    files = spark.read.parquet(table_path(data_dir, "turbine_scenarios")).select(*facts).distinct().collect()
-    text = json.dumps({"files": sorted([str(x) for x in f] for f in files), "params": asdict(params), "gate": gate,
+    files = file_facts(spark, table_path(data_dir, "turbine_scenarios"))
+    text = json.dumps({"files": files, "params": asdict(params), "gate": gate,
                        "features": list(FEATURES.model_order)}, sort_keys=True)
     return hashlib.md5(text.encode()).hexdigest()
 

@@ -50,6 +50,12 @@ def stable_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+def file_facts(spark: SparkSession, path: str) -> list[list[str]]:
+    """Name, size and modification time of a Parquet table's files: replaced data gives other facts."""
+    facts = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    return sorted([str(x) for x in f] for f in spark.read.parquet(path).select(*facts).distinct().collect())
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared folder (computed once, lineage cut)."""
     shared_root(df.sparkSession)

@@ -96,37 +96,6 @@ def write_report(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.coalesce(1).write.mode(mode).json(path)
 
 
-def build_nested_layouts(groups: DataFrame, scenarios: DataFrame, chunk_rows: int = 5000) -> DataFrame:
-    """Nested records per group key: that file's scenarios of that layout.
-
-    The list is empty when the group has scenarios flagged but none stored,
-    and null when the group has no scenario subgroup (or is not a layout).
-    A group with more than ``chunk_rows`` scenarios is stored as several
-    records of at most about that many, so no single record or task has to
-    hold an unbounded group; reading the records back is unchanged.
-    """
-    key = ["file_id", "layout_id"]
-    sizes = scenarios.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(float(chunk_rows)))).cast("long")
-    chunked = (
-        join_small(scenarios, sizes.select(*key, chunks.alias("_chunks")), key)
-        .withColumn(
-            "_chunk",
-            F.pmod(F.xxhash64("scenario_id", "wind_speed", "turbine_power"), F.col("_chunks")),
-        )
-    )
-    lists = chunked.groupBy(*key, "_chunk").agg(
-        F.collect_list(F.struct(*[F.col(f.name) for f in NESTED_SCENARIO.fields])).alias("_lst")
-    ).withColumnRenamed("layout_id", "group_name")
-    empty = F.array().cast(ArrayType(NESTED_SCENARIO))
-    return groups.join(lists, ["file_id", "group_name"], "left").select(
-        "file_id",
-        "group_name",
-        "has_scenarios",
-        F.when(F.col("has_scenarios") == F.lit(True), F.coalesce("_lst", empty)).alias("scenarios"),
-    )
-
-
 def read_nested_layouts(spark: SparkSession, path: str) -> DataFrame:
     """Flatten nested layout records to one row per scenario, with a declared schema."""
     nested = spark.read.schema(NESTED_LAYOUT_SCHEMA).parquet(path)
