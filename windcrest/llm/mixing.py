@@ -100,7 +100,8 @@ def mix(documents: DataFrame, keep_rows: bool = False, block_words: int = BLOCK_
     pieces = (placed.where("size > 0").select("source_key", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
               .withColumn("first", F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0)))
               .withColumn("words", F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size")) - F.col("first")))
-    taken = pieces.join(draw_slots(targets, block_words, seed=seed), ["source_key", "block"])
+    # Slots grow with the corpus, but Spark guesses their size from the few rows of targets and would broadcast them.
+    taken = pieces.join(draw_slots(targets, block_words, seed=seed).hint("merge"), ["source_key", "block"])
     return placed, taken.select("source_key", "start", "shard", "use", "first", "words")
 
 
