@@ -28,6 +28,16 @@ def test_odd_pages(source, text):
     assert wrappers.main_text(source, ["<p>1", "<p>2<p>3"]) == text
 
 
+@pytest.mark.parametrize("source, text", [
+    ("<body class='has-sidebar'><p>x</p></body>", "x"),
+    ("<article class='has-comments'><header class='entry-header'><h1>T</h1></header>x<div class=ad>no</div></article>", "T\nx"),
+    ("<div class='with-sidebar'><main>x</main><div class=sidebar>no</div></div>", "x"),
+    ("<form id=page><div>all of the page</div></form>", "all of the page"), ("<p>some text</p><form>Name</form>", "some text"),
+])
+def test_names_and_forms_never_drop_the_content(source, text):
+    assert wrappers.main_text(source, []) == text
+
+
 def test_pages_keep_repeated_passages(spark):
     rows = [(i, "http://a.b/x", f"<nav>n{i}</nav><article><p>same</p><p>own {i}</p></article>") for i in range(20)] + [(99, None, None)]
     got = {r.page_id: r for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}

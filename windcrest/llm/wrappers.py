@@ -27,19 +27,22 @@ TOKEN = re.compile(
 LABELS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+WHOLE = 0.9  # of a page's text: a form with so much is around the page
 DEEPEST = 200  # elements nested deeper stand beside each other
 CONTENT = {"article", "main"}
 TEMPLATE = set("nav footer aside form button select dialog menu svg object head".split())
 ROLES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|nav\w*|menu|breadcrumbs?|header|masthead|footer|cookies?|consent|notices?|"
+    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|nav\w*|menu|breadcrumbs?|footer|cookies?|consent|notices?|"
     r"alert|popup|modal|comments?|replies|disqus|respond|share|sharing|social|related|newsletter|subscribe|login|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+HEADERS = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)  # of the site, unless inside content
 
 
 class Node:
-    __slots__ = ("tag", "roles", "children", "shown")
+    __slots__ = ("tag", "roles", "children", "shown", "holds_content")
 
     def __init__(self, tag: str, roles: str = ""):
         self.tag, self.roles, self.children, self.shown = tag, roles, [], None
+        self.holds_content = tag in CONTENT or tag in ("html", "body")
 
     def text(self) -> str:
         """All text below, to compare nodes by."""
@@ -51,7 +54,7 @@ class Node:
 def parse(source: str) -> Node:
     """A tree of elements and texts. Unclosed elements end with their parent, a paragraph or item also where the next begins."""
     root = Node("html")
-    open_nodes = [root]
+    open_nodes, forms = [root], []
     for m in TOKEN.finditer(source):
         end, tag = m[2], m[3]
         if tag is None:
@@ -74,13 +77,29 @@ def parse(source: str) -> Node:
                     break
         node = Node(tag, " ".join(a or b or c for a, b, c in LABELS.findall(m[4])) if m[4] else "")
         open_nodes[-1].children.append(node)
+        if node.holds_content:
+            for above in open_nodes:
+                above.holds_content = True
+        if tag == "form":
+            forms.append(node)
         if tag not in VOID and not m[4].endswith("/") and len(open_nodes) < DEEPEST:
             open_nodes.append(node)
+    # Some sites put the whole page into a form.
+    letters = len("".join(root.text().split())) if forms else 0
+    for form in forms:
+        form.holds_content = form.holds_content or len("".join(form.text().split())) >= WHOLE * letters
     return root
 
 
 def is_template(node: Node, in_content: bool) -> bool:
-    return node.tag in TEMPLATE or node.tag == "header" and not in_content or bool(node.roles and ROLES.search(node.roles))
+    """Whether tag or names tell. Names never tell it of an element that is or holds the page's content, nor of a header inside content."""
+    if node.tag == "form":
+        return not node.holds_content
+    if node.tag in TEMPLATE or node.tag == "header" and not in_content and not node.holds_content:
+        return True
+    if not node.roles or node.holds_content or node.tag == "header" and in_content:
+        return False
+    return bool(ROLES.search(node.roles) or not in_content and HEADERS.search(node.roles))
 
 
 def elements(node: Node) -> list[Node]:
