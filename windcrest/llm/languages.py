@@ -20,7 +20,7 @@ from windcrest.llm.common import hash_share
 from windcrest.llm.quality import held_out
 
 NGRAMS = 1 << 13  # hashed pairs and triples of characters
-FIT_ROWS = 8_000  # about so many labelled texts are enough to fit
+FIT_ROWS = 2_000  # about so many labelled texts of a language are enough to fit
 UNKNOWN = "und"
 CLOSE = 0.9  # texts scored below are marked ambiguous
 
@@ -84,9 +84,11 @@ class LanguageModel:
 
 
 def training_rows(documents: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
-    """About ``rows`` texts with their language, none of the fifth that is held out."""
+    """Texts with their language, none of the fifth that is held out: about ``rows`` of each language, or all if it has fewer."""
     known = documents.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
-    return known.where(hash_share(F.col("doc_id"), known.count(), rows)).select("lang", "text")
+    common = known.groupBy("lang").count().where(F.col("count") > rows).collect()
+    drawn = [F.when(F.col("lang") == r["lang"], hash_share(F.col("doc_id"), r["count"], rows)) for r in common]
+    return known.where(F.coalesce(*drawn, F.lit(True))).select("lang", "text")
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
