@@ -102,3 +102,11 @@ def test_urls_without_a_rule_follow_what_the_rules_say_of_their_folder(spark):
     rows = [(i, f"https://site{i % 7}.example.{'org' if i >= 300 else 'com'}/{'en' if i % 2 else 'de'}/{i}") for i in range(400)]
     got = urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).where("page_id >= 300").collect()
     assert {(r.path[:4], r.rule, r.verdict) for r in got} == {("/en/", None, "block"), ("/de/", None, "allow")}
+
+
+def test_suffixes_outside_the_fitted_sample_count(spark):
+    # Invented URLs: 300 folders with ten pages each, every third folder blocked.
+    rows = [(f"https://example.org/f{i % 300}/{i}", i % 3 == 0) for i in range(3000)]
+    judge = urls.UrlJudge(spark.createDataFrame(rows, "url string, blocked boolean"), fit_rows=200)
+    shares = {r.folder: r.folder_blocked for r in judge.stats["folder"].collect()}
+    assert len(shares) == 300 and all((shares[f"f{i}"] > 0.8) == (i % 3 == 0) for i in range(300))

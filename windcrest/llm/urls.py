@@ -17,7 +17,7 @@ RULES = (  # verdict, host, start of the path
     ("block", "net", "/es/"),
     ("block", "net", "/fr/"),
 )
-FIT_ROWS = 20_000  # about so many labelled URLs are enough to fit; also bounds the suffix table
+FIT_ROWS = 20_000  # about so many labelled URLs are enough to fit
 
 
 def host(url: Column) -> Column:
@@ -67,30 +67,35 @@ def suffixes(url: Column) -> dict[str, Column]:
 
 
 class UrlJudge:
-    """Boosted trees fitted on labelled URLs (url, blocked), of which at most about FIT_ROWS are used."""
+    """Boosted trees fitted on at most about FIT_ROWS labelled URLs (url, blocked), with suffix statistics from all of them."""
 
     def __init__(self, labelled: DataFrame, fit_rows: int = FIT_ROWS):
-        sample = labelled.where(hash_share(F.col("url"), labelled.count(), fit_rows))
-        known = {**suffixes(F.col("url")), **lexical_features(F.col("url"))}
-        rows = written(sample.select(F.col("blocked").cast("double").alias("label"), (F.pmod(F.xxhash64("url"), F.lit(2)) == 0).alias("counted"),
-                                     *[c.alias(n) for n, c in known.items()]).repartition(1), "urls")
-        self.share = rows.agg(F.avg("label")).first()[0] or 0.0
-        # One half of the sample gives the suffix statistics, so that the trees learn from rows these haven't seen.
+        # The trees learn from half of a sample. While they do, suffixes are counted without those rows, so that no row tells its own label.
+        fitted = hash_share(F.col("url"), labelled.count(), fit_rows) & (F.pmod(F.xxhash64("url"), F.lit(2)) != 0)
+        label, known = F.col("blocked").cast("double").alias("label"), [c.alias(n) for n, c in suffixes(F.col("url")).items()]
+        totals = written(labelled.select(label, fitted.alias("fitted"), *known).groupBy("fitted", *suffixes(F.lit(""))).agg(
+            F.sum("label").alias("blocked"), F.count("*").alias("n")), "suffixes")
+        self.share = totals.agg(F.sum("blocked") / F.sum("n")).first()[0] or 0.0
+
         # Each suffix counts alone: a new ending still tells something by its folder.
-        smoothed = (F.sum("label") + 2 * self.share) / (F.count("*") + 2)
-        self.stats = {n: written(rows.where("counted").groupBy(n).agg(smoothed.alias(f"{n}_blocked")), n) for n in suffixes(F.lit(""))}
+        def blocked_share(rows: DataFrame, name: str) -> DataFrame:
+            return written(rows.groupBy(name).agg(((F.sum("blocked") + 2 * self.share) / (F.sum("n") + 2)).alias(f"{name}_blocked")), name)
+
+        self.stats = {n: blocked_share(totals, n) for n in suffixes(F.lit(""))}
+        others = {n: blocked_share(totals.where("NOT fitted"), n) for n in self.stats}
         names = [*lexical_features(F.lit("")), *[f"{n}_blocked" for n in self.stats]]
-        self.score = BoostedScore(self._with_stats(rows.where("NOT counted")), names)
+        rows = labelled.where(fitted).select(label, *known, *[c.alias(n) for n, c in lexical_features(F.col("url")).items()])
+        self.score = BoostedScore(self._with_stats(written(rows.repartition(1), "urls"), others), names)
 
-    def _with_stats(self, rows: DataFrame) -> DataFrame:
-        for name, table in self.stats.items():
-            rows = rows.join(F.broadcast(table), name, "left").fillna({f"{name}_blocked": self.share})  # no more rows than the sample
+    def _with_stats(self, rows: DataFrame, stats: dict[str, DataFrame]) -> DataFrame:
+        for name, table in stats.items():
+            rows = rows.join(table, name, "left").fillna({f"{name}_blocked": self.share})
         return rows
 
     def blocked_score(self, pages: DataFrame) -> DataFrame:
         """``pages`` (with a column url) with ``score``: how likely the URL is to be blocked."""
         marked = self._with_stats(pages.select(
-            "*", *[c.alias(n) for n, c in {**suffixes(F.col("url")), **lexical_features(F.col("url"))}.items()]))
+            "*", *[c.alias(n) for n, c in {**suffixes(F.col("url")), **lexical_features(F.col("url"))}.items()]), self.stats)
         return marked.select(*pages.columns, F.expr(self.score.sql()).alias("score"))
 
 
