@@ -110,3 +110,12 @@ def test_suffixes_outside_the_fitted_sample_count(spark):
     judge = urls.UrlJudge(spark.createDataFrame(rows, "url string, blocked boolean"), fit_rows=200)
     shares = {r.folder: r.folder_blocked for r in judge.stats["folder"].collect()}
     assert len(shares) == 300 and all((shares[f"f{i}"] > 0.8) == (i % 3 == 0) for i in range(300))
+
+
+def test_all_noisy_copies_of_a_vector_are_found(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(1500, 384))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[1:1001] = 0.98 * x[0] + np.sqrt(1 - 0.98**2) * x[1:1001]
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    assert embeddings.recall(rows, embeddings.near_duplicates(rows), 1500) >= 0.99

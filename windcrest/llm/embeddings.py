@@ -26,6 +26,7 @@ DEALT_ROWS = 16_384
 CANDIDATES, DEGREE, ALPHA = 48, 16, 1.2
 BEAM = 12
 QUERIES_AT_ONCE = 256
+EDGES_AT_ONCE = 1 << 15  # whose vectors are gathered together
 SHARD = "node long, vector array<double>, copies long, shard long, home boolean"
 
 
@@ -95,8 +96,24 @@ def pruned_graph(x: np.ndarray) -> np.ndarray:
     return graph
 
 
-def in_range(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (place in ``queries``, vector) with a cosine of at least ``least``, found over the graph."""
+def edges_of(offsets: np.ndarray, ends: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every edge of ``nodes``: the place of its node there, its number among the node's edges, and its end."""
+    degree = offsets[nodes + 1] - offsets[nodes]
+    place = np.repeat(np.arange(len(nodes)), degree)
+    number = np.arange(len(place)) - np.repeat(np.cumsum(degree) - degree, degree)
+    return place, number, ends[offsets[nodes][place] + number]
+
+
+def cosines(target: np.ndarray, q: np.ndarray, x: np.ndarray, node: np.ndarray) -> np.ndarray:
+    parts = [slice(at, at + EDGES_AT_ONCE) for at in range(0, len(q), EDGES_AT_ONCE)]
+    return np.concatenate([np.zeros(0), *[np.einsum("nd,nd->n", target[q[p]], x[node[p]]) for p in parts]])
+
+
+def in_range(x: np.ndarray, offsets: np.ndarray, ends: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (place in ``queries``, vector) with a cosine of at least ``least``, found over the graph.
+
+    The edges of vector i are ``ends[offsets[i]:offsets[i + 1]]``, however many they are.
+    """
     line, target = np.arange(len(queries)), x[queries]
     seen = np.zeros((len(queries), len(x)), bool)
     nodes = np.column_stack([np.full(len(queries), int(np.argmax(x @ x.mean(0)))), queries])
@@ -109,32 +126,39 @@ def in_range(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float
     while True:
         rest = np.where(opened, -np.inf, near)
         best = rest.argmax(1)
-        active = np.isfinite(rest[line, best])
-        if not active.any():
+        active = np.flatnonzero(np.isfinite(rest[line, best]))
+        if not len(active):
             break
         opened[line, best] = True
-        new = graph[nodes[line, best]]
-        fresh = (new >= 0) & active[:, None] & ~seen[line[:, None], new]
-        close = np.where(fresh, np.einsum("qwd,qd->qw", x[new], target), -np.inf)
-        q, k = np.nonzero(fresh)
-        seen[q, new[q, k]] = True
-        q, k = np.nonzero(close >= least)
-        found.append((q, new[q, k]))
+        q, k, end = edges_of(offsets, ends, nodes[active, best[active]])
+        q = active[q]
+        fresh = ~seen[q, end]
+        q, k, end = q[fresh], k[fresh], end[fresh]
+        seen[q, end] = True
+        score = cosines(target, q, x, end)
+        found.append((q[score >= least], end[score >= least]))
+        new, close = np.zeros((len(queries), k.max(initial=-1) + 1), np.int64), np.full((len(queries), k.max(initial=-1) + 1), -np.inf)
+        new[q, k], close[q, k] = end, score
         nodes, near = np.hstack([nodes, new]), np.hstack([near, close])
-        opened = np.hstack([opened, ~fresh])
+        opened = np.hstack([opened, ~np.isfinite(close)])
         keep = np.argpartition(-near, min(BEAM, near.shape[1]) - 1, axis=1)[:, :BEAM]
         nodes, near, opened = (np.take_along_axis(a, keep, 1) for a in (nodes, near, opened))
-    frontier = tuple(np.concatenate(a) for a in zip(*found))
-    found = [frontier]
-    while len(frontier[0]):
-        q, new = np.repeat(frontier[0], graph.shape[1]), graph[frontier[1]].ravel()
-        fresh = (new >= 0) & ~seen[q, new]
-        pairs = np.unique(q[fresh] * len(x) + new[fresh])
-        q, new = pairs // len(x), pairs % len(x)
-        seen[q, new] = True
-        close = np.einsum("nd,nd->n", target[q], x[new]) >= least if len(q) else np.zeros(0, bool)
-        frontier = q[close], new[close]
-        found.append(frontier)
+    waiting, found = [tuple(np.concatenate(a) for a in zip(*found))], []
+    while waiting:
+        of, node = waiting.pop()
+        found.append((of, node))
+        # Edges of large families are many: so many vectors at a time that theirs fit.
+        part = (np.cumsum(offsets[node + 1] - offsets[node]) - 1) // (32 * EDGES_AT_ONCE)
+        for at in np.split(np.arange(len(node)), np.flatnonzero(np.diff(part)) + 1) if len(node) else []:
+            place, _, end = edges_of(offsets, ends, node[at])
+            q = of[at][place]
+            fresh = ~seen[q, end]
+            pairs = np.unique(q[fresh] * len(x) + end[fresh])
+            q, end = pairs // len(x), pairs % len(x)
+            seen[q, end] = True
+            close = cosines(target, q, x, end) >= least
+            if close.any():
+                waiting.append((q[close], end[close]))
     q, node = (np.concatenate(a) for a in zip(*found))
     other = node != queries[q]
     return q[other], node[other]
@@ -177,17 +201,12 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95) -> DataFrame:
         place = np.minimum(np.searchsorted(ids, end), len(ids) - 1)
         here = ids[place] == end
         edges = np.unique(np.concatenate([start[here] * len(ids) + place[here], place[here] * len(ids) + start[here]]))
-        start, end = edges // len(ids), edges % len(ids)
-        degree = np.bincount(start, minlength=len(ids))
-        order = np.arange(len(start)) - np.repeat(np.cumsum(degree) - degree, degree)
-        graph = np.full((len(ids), min(max(int(degree.max()), 1), 4 * DEGREE)), -1)
-        room = order < graph.shape[1]
-        graph[start[room], order[room]] = end[room]
+        offsets, ends = np.searchsorted(edges, np.arange(len(ids) + 1) * len(ids)), edges % len(ids)
         root, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
         queries = np.flatnonzero(home)
         for at in range(0, len(queries), QUERIES_AT_ONCE):
             part = queries[at:at + QUERIES_AT_ONCE]
-            q, other = in_range(x, graph, part, least)
+            q, other = in_range(x, offsets, ends, part, least)
             np.add.at(links, part[q], copies[other])
             root = roots(len(ids), np.concatenate([part[q], np.arange(len(ids))]), np.concatenate([other, root]))
         return pd.DataFrame({"node": ids, "links": np.where(home, links, 0), "root": ids[root]})
