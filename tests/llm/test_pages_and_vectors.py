@@ -44,6 +44,16 @@ def test_pages_keep_repeated_passages(spark):
     assert len(got) == 21 and got[3].text == "same\nown 3" and got[3].n_chars == 10 and got[99].text == ""
 
 
+def test_templates_are_judged_from_all_pages_of_a_host(spark):
+    def body(i):
+        return "<div>Our notice</div>" + "".join(f"<p>{i} {k}</p>" for k in range(i % 5 + 1)) + "<div>Call us</div>"
+
+    rows = [(i, "http://a.b/x", body(i)) for i in range(30)] + [(100 + i, "http://two.b/x", f"<p>shared</p><p>own {i}</p>") for i in range(2)]
+    got = {r.page_id: r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == "\n".join(f"{i} {k}" for k in range(i % 5 + 1)) for i in range(30))
+    assert got[100] == "shared\nown 0" and got[101] == "shared\nown 1"
+
+
 def test_url_rules(spark):
     rows = [(1, "HTTPS://WWW.Example.com/en/a?b"), (2, "http://x.example.com/en/"), (3, "http://a.net/fr/x"), (4, "http://a.com"),
             (5, None), (6, "no url"), (7, "http://xcom/"), (8, "http://m.com/x")]

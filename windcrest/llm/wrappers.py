@@ -1,26 +1,27 @@
 """Extract the main text of web pages by wrapper induction.
 
-Pages of one host share a template. Each page's DOM tree is aligned with those
-of other pages of its host by simple tree matching: nodes that stay the same
-are template, nodes that vary are slots with content. Elements whose tag or
-class says what they are (menus, adverts, forms, comments ...) are template
-from the start.
+Pages of one host share a template. The nodes of all its pages are aligned by
+their path in the tree: nodes that stay the same on most pages are template,
+nodes that vary are slots with content. Elements whose tag or class says what
+they are (menus, adverts, forms, comments ...) are template from the start.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from windcrest.llm.common import written
 from windcrest.llm.urls import host
 
-PARTNERS = 3  # pages of a host with which each of its pages is aligned
+SAME_PAGES, SAME_SHARE = 3, 0.5  # a template node is the same on so many pages at least, and on this share of those that have its path
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|textarea|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)|"
     r"<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>|[^<]++|<", re.S | re.I)
@@ -106,55 +107,38 @@ def elements(node: Node) -> list[Node]:
     return [c for c in node.children if isinstance(c, Node) and c.tag not in INLINE and not is_template(c, False)]
 
 
-def matching(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: the most nodes that two trees share in order, and the pairs of children in that match."""
-    if a.tag != b.tag or a.roles != b.roles:
-        return 0, []
-    if a.tag in CONTENT:
-        return 1, []
-    left, right = elements(a), elements(b)
-    size = [[matching(x, y)[0] for y in right] for x in left]
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i in range(len(left)):
-        for j in range(len(right)):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size[i][j])
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if best[i][j] == best[i - 1][j]:
-            i -= 1
-        elif best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            i, j = i - 1, j - 1
-            pairs.append((left[i], right[j]))
-    return best[-1][-1] + 1, pairs
-
-
-def constant_nodes(page: Node, partners: list[Node]) -> set[int]:
-    """Ids of the nodes that every partner (two at least) has in the same place with the same text.
-
-    Content elements and lists whose length varies are slots: what repeats inside them stays.
-    """
-    constant: set[int] = set()
+def digest(*parts: object) -> int:
+    return int.from_bytes(hashlib.blake2b("\0".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
 
-    def compare(node: Node, others: list[Node]) -> None:
-        if all(node.text() == o.text() for o in others):
-            constant.add(id(node))
-        elif node.tag not in CONTENT and all(len(elements(o)) == len(elements(node)) for o in others):
-            aligned = [{id(x): y for x, y in matching(node, o)[1]} for o in others]
-            for child in elements(node):
-                if all(id(child) in a for a in aligned):
-                    compare(child, [a[id(child)] for a in aligned])
+def slots(page: Node) -> Iterator[tuple[Node, int, int]]:
+    """Every node outside content elements that has text, with a key of its path and one of path and text.
 
-    if len(partners) > 1:
-        compare(page, partners)
-    return constant if id(page) not in constant else set()
+    The path has the tags only: siblings may vary in number, and names in every page.
+    """
+    rest = [(page, digest(page.tag))]
+    while rest:
+        node, path = rest.pop()
+        if node.tag not in CONTENT and (text := " ".join(node.text().split())):
+            yield node, path, digest(path, text)
+            rest.extend((c, digest(path, c.tag)) for c in elements(node))
 
 
 def main_text(source: str | None, partners: list[str]) -> str:
-    """The blocks of the page's slots, one a line, with references decoded and white space made single spaces."""
+    """The text of a page whose host has the pages ``partners`` besides."""
+    nodes = {page.text(): {(path, key) for _, path, key in slots(page)} for page in map(parse, [source or "", *partners])}
+    same = Counter(n for page in nodes.values() for n in page)
+    pages = Counter(path for page in nodes.values() for path in {path for path, _ in page})
+    return slot_text(source, {key for (path, key), n in same.items() if n >= SAME_PAGES and n >= SAME_SHARE * pages[path]})
+
+
+def slot_text(source: str | None, template: set[int]) -> str:
+    """The blocks of the page's slots, one a line, with references decoded and white space made single spaces.
+
+    ``template`` has the keys of the host's constant nodes.
+    """
     page = parse(source or "")
-    constant = constant_nodes(page, [parse(p) for p in partners])
+    constant = {id(node) for node, _, key in slots(page) if key in template} if template else set()
     blocks: list[str] = []
     words: list[str] = []
 
@@ -186,19 +170,29 @@ def main_text(source: str | None, partners: list[str]) -> str:
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for every page; null and empty pages give an empty text.
 
-    Partners travel without the inside of their content elements, which no
-    comparison looks at, so that a host's row stays small. They are written
-    first, which lets Spark split the rows of a large host.
+    All pages of a host count, but those with the same text only once. The
+    hosts' templates are written first, which lets Spark split the rows of a
+    large host.
     """
-    bare = F.regexp_replace(F.coalesce("html", F.lit("")), r"(?is)<(article|main)\b.*</\1\s*>", "<$1></$1>")
-    named = pages.select(host(F.col("url")).alias("host"), F.xxhash64("page_id", "html").alias("place"), "html")
-    order = Window.partitionBy("host").orderBy("place")
-    chosen = named.withColumn("n", F.row_number().over(order)).where(F.col("n") <= PARTNERS).select("host", bare.alias("bare"))
-    partners = written(chosen.groupBy("host").agg(F.collect_list("bare").alias("partners")), "partners").withColumnRenamed("host", "of_host")
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = set()
+            for name, source in zip(batch["host"], batch["html"]):
+                page = parse(source)
+                text = digest(page.text())
+                rows.update((name, path, key, text) for _, path, key in slots(page))
+            yield pd.DataFrame(list(rows), columns=["host", "path", "key", "page"])
+
+    named = pages.where("html IS NOT NULL").select(host(F.col("url")).alias("host"), "html")
+    nodes = written(named.mapInPandas(keys, "host string, path long, key long, page long"), "nodes")
+    same = nodes.groupBy("host", "path", "key").agg(F.count_distinct("page").alias("same")).where(F.col("same") >= SAME_PAGES)
+    having = nodes.groupBy("host", "path").agg(F.count_distinct("page").alias("pages"))
+    constant = same.join(having, ["host", "path"]).where(F.col("same") >= SAME_SHARE * F.col("pages"))
+    templates = written(constant.groupBy("host").agg(F.collect_list("key").alias("template")), "templates").withColumnRenamed("host", "of_host")
 
     @F.pandas_udf("string")
-    def text_of(sources: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([main_text(s, list(o) if o is not None else []) for s, o in zip(sources, others)], dtype=object)
+    def text_of(sources: pd.Series, templates: pd.Series) -> pd.Series:
+        return pd.Series([slot_text(s, set(t) if t is not None else set()) for s, t in zip(sources, templates)], dtype=object)
 
-    joined = pages.select("page_id", "url", "html").join(partners, host(F.col("url")) == F.col("of_host"), "left")
-    return joined.select("page_id", "url", text_of("html", "partners").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+    joined = pages.select("page_id", "url", "html").join(templates, host(F.col("url")) == F.col("of_host"), "left")
+    return joined.select("page_id", "url", text_of("html", "template").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
