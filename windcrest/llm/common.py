@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -73,3 +75,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
         state = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())
+
+
+def sorted_rows(rows: DataFrame, order: list[str]) -> DataFrame:
+    """``rows`` stored in the order of ``order`` (nulls first), with ``place``, a long that rises with it.
+
+    Ranges of the whole order go to different tasks, so no conversation or
+    other group has to fit one of them.
+    """
+    cut = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return written(cut.withColumn("place", F.monotonically_increasing_id()), "sorted")
+
+
+def joined_sha256(pieces: DataFrame, key: str, order: str, text: str, separator: str) -> DataFrame:
+    """(key, sha256): lowercase hex hash of the texts of each key, joined in order by ``separator``.
+
+    A key's texts pass through one task as a stream, which never holds them together.
+    """
+    rows = pieces.select(key, order, F.col(text).alias("text")).repartition(key).sortWithinPartitions(key, order)
+
+    def hashed(batches):
+        last = state = None
+        for batch in batches:
+            done = []
+            for k, piece in zip(batch[key], batch["text"]):
+                if state is not None and k == last:
+                    state.update(f"{separator}{piece}".encode())
+                    continue
+                if state is not None:
+                    done.append((last, state.hexdigest()))
+                last, state = k, hashlib.sha256(piece.encode())
+            yield pd.DataFrame(done, columns=[key, "sha256"])
+        if state is not None:
+            yield pd.DataFrame([(last, state.hexdigest())], columns=[key, "sha256"])
+
+    return rows.mapInPandas(hashed, f"{key} {pieces.schema[key].dataType.simpleString()}, sha256 string")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windcrest.llm import embeddings, mixing, packing, pii, quality, simhash, topk, urls, wrappers
+from windcrest.llm import benchmarks, embeddings, mixing, packing, pii, quality, simhash, topk, urls, wrappers
 from windcrest.llm import languages as language_codes
 from windcrest.sources.storage import table_path
 
@@ -65,3 +65,12 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding."""
     return topk.top_k(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of benchmark items?"""
+    found = benchmarks.find_passages(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+    n_hit = F.aggregate("hits", F.lit(0).cast("long"), lambda n, hit: n + hit["words"])
+    return found.select(
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"), "hits")
