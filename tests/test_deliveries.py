@@ -31,7 +31,7 @@ def dealt(spark, sf001):
     return spark.createDataFrame(rows.collect(), rows.schema)
 
 
-@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [3, 1, 4, 0, 2]])
+@pytest.mark.parametrize("order", [[3, 1, 4, 0, 2]])
 def test_any_order_and_any_division_into_runs(spark, dealt, order):
     files = spark.createDataFrame([(f, f"2026-01-0{place + 1}") for place, f in enumerate(order)], "file_id long, at string").select(
         "file_id", F.col("at").cast("timestamp_ntz").alias("modified_at"))

@@ -93,7 +93,8 @@ def test_prediction_log_takes_each_record_once(spark, tmp_path):
 
     def entries(*keys):
         when = dt.datetime(2026, 4, 1)
-        return spark.createDataFrame([(c, p, 8.0, 270.0, 0.1, 12, 99.5, "v1", when) for c, p in keys], serving.ENTRY_SCHEMA)
+        return spark.createDataFrame([(c, p, 8.0, 270.0, 0.1, 12, 99.5, "v1", when) for c, p in keys], serving.ENTRY_SCHEMA).withColumn(
+            "received", F.to_date("timestamp"))
 
     assert serving.append_prediction_log(entries(("a", 0), ("a", 1)), path)
     assert serving.append_prediction_log(entries(("a", 0), ("a", 1), ("b", 0)), path)

@@ -74,7 +74,7 @@ def test_clipping_and_order(spark):
     df = calls(spark, [("/predict", VALID), ("/predict_batch", [{**VALID, "wind_speed": 3.0}, VALID,
                                                                 {**VALID, "wind_speed": 2.0}])])
     parsed = V.parsed_calls(df)
-    scored = V.score_features(model, V.request_features(V.record_rows(parsed)))
+    scored = V.score(model, V.request_features(V.record_rows(parsed)))
     got = {r.request_id: r for r in V.responses(parsed, scored, "v1").collect()}
     assert got["r0"].predictions_kw == [0.0] and got["r0"]["count"] == 1 and got["r0"].status == "success"
     assert got["r1"].predictions_kw == [3000.0, 0.0, 2000.0]

@@ -2,49 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windcrest.functions.contracts import FEATURES, FeatureSpec
 
 
-def cyclical(direction_deg: Column) -> tuple[Column, Column]:
-    """Sine and cosine of a direction given in degrees."""
-    rad = F.radians(direction_deg)
-    return F.sin(rad), F.cos(rad)
-
-
-def power_term(speed: Column, k: int) -> Column:
-    """speed**k by repeated multiplication, so 0 stays exactly 0."""
-    out = speed
-    for _ in range(k - 1):
-        out = out * speed
-    return out
-
-
-def wake_adjusted(speed: Column, turbulence: Column) -> Column:
-    """Free-stream speed reduced by turbulence: speed * (1 - turbulence)."""
-    return speed * (F.lit(1.0) - turbulence)
-
-
-DERIVED: dict[str, Callable[[], Column]] = {
-    "wind_direction_sin": lambda: cyclical(F.col("wind_direction"))[0],
-    "wind_direction_cos": lambda: cyclical(F.col("wind_direction"))[1],
-    "wind_speed_squared": lambda: power_term(F.col("wind_speed"), 2),
-    "wind_speed_cubed": lambda: power_term(F.col("wind_speed"), 3),
-    "wake_adjusted_wind": lambda: wake_adjusted(F.col("wind_speed"), F.col("turbulence_intensity")),
+# Formulas in SQL, so that a stored model can carry those it was trained with.
+FORMULAS = {
+    "wind_direction_sin": "sin(radians(wind_direction))",
+    "wind_direction_cos": "cos(radians(wind_direction))",
+    "wind_speed_squared": "wind_speed * wind_speed",
+    "wind_speed_cubed": "wind_speed * wind_speed * wind_speed",
+    "wake_adjusted_wind": "wind_speed * (1 - turbulence_intensity)",
 }
 
 REQUIRED_INPUTS = ("wind_speed", "wind_direction", "turbulence_intensity")
 
 
 def derived_columns(names: tuple[str, ...] | list[str] = FEATURES.derived) -> list[Column]:
-    unknown = [n for n in names if n not in DERIVED]
+    unknown = [n for n in names if n not in FORMULAS]
     if unknown:
-        raise ValueError(f"unknown feature(s) {unknown}; known: {sorted(DERIVED)}")
-    return [DERIVED[n]().cast("double").alias(n) for n in names]
+        raise ValueError(f"unknown feature(s) {unknown}; known: {sorted(FORMULAS)}")
+    return [F.expr(FORMULAS[n]).cast("double").alias(n) for n in names]
 
 
 def add_features(df: DataFrame, names: tuple[str, ...] | list[str] = FEATURES.derived) -> DataFrame:
@@ -65,3 +45,10 @@ def model_feature_columns(spec: FeatureSpec = FEATURES) -> list[Column]:
     out = [F.col(n).cast("double").cast("float").alias(n) for n in spec.numerical]
     out += [c.cast("float").alias(n) for c, n in zip(derived_columns(spec.derived), spec.derived)]
     return out
+
+
+def feature_statement(spec: FeatureSpec = FEATURES) -> str:
+    """SQL that turns raw inputs into the model's inputs, as :func:`model_feature_columns` does; other columns stay."""
+    formulas = {n: n for n in spec.numerical} | {n: FORMULAS[n] for n in spec.derived}
+    columns = ", ".join(f"CAST(CAST({f} AS DOUBLE) AS FLOAT) AS {n}" for n, f in formulas.items())
+    return f"SELECT * EXCEPT ({', '.join(spec.numerical)}), {columns} FROM __THIS__"

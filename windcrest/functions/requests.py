@@ -25,17 +25,19 @@ NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 def parse_single(text: Column) -> Column:
     """The JSON value of ``text`` as a variant, or null unless it is exactly one JSON value.
 
-    ``try_parse_json`` ignores text after the first value, so the text is also
-    parsed wrapped as ``[text]`` and ``[text,0]``, which have one and two
-    elements only when nothing follows the value.
+    ``try_parse_json`` ignores text after the first value, so the text is parsed
+    wrapped as ``[text]`` and ``[text,0]``, which have one and two elements only
+    when nothing follows the value.
     """
 
-    def elements(end: str) -> Column:
-        wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(end)))
-        return F.array_size(F.try_variant_get(wrapped, "$", "array<variant>"))
+    def wrapped(end: str) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), text, F.lit(end)))
 
-    ok = (elements("]") == 1) & (elements(",0]") == 2)
-    return F.when(ok, F.try_parse_json(text))
+    def elements(v: Column) -> Column:
+        return F.array_size(F.try_variant_get(v, "$", "array<variant>"))
+
+    alone = wrapped("]")
+    return F.when((elements(alone) == 1) & (elements(wrapped(",0]")) == 2), F.try_variant_get(alone, "$[0]", "variant"))
 
 
 def kind(v: Column) -> Column:
@@ -108,8 +110,3 @@ def record_values(rec: Column, contract: RequestContract = REQUEST) -> list[Colu
         else:
             out.append(as_double(v).alias(f))
     return out
-
-
-def single_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object."""
-    return F.coalesce(kind(parse_single(text)).startswith("OBJECT"), F.lit(False))

@@ -11,7 +11,7 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
 
     With lambda = d * sqrt(n*m/(n+m)):
     p = 2 * sum_{k=1..terms} (-1)^(k-1) * exp(-2 k^2 lambda^2), clamped to [0, 1],
-    and 1 when lambda < 0.2 (where the series converges too slowly).
+    and 1 when lambda < 0.2 (where the series converges too slowly). Null without d.
     """
     n = n.cast("double")
     m = m.cast("double")
@@ -23,7 +23,7 @@ def ks_p_value(d: Column, n: Column, m: Column, terms: int = 100) -> Column:
         + F.pow(F.lit(-1.0), (k - 1).cast("double")) * F.exp(F.lit(-2.0) * k * k * lam * lam),
     )
     p = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.lit(2.0) * series))
-    return F.when(lam < F.lit(0.2), F.lit(1.0)).otherwise(p)
+    return F.when(lam < F.lit(0.2), F.lit(1.0)).when(lam.isNotNull(), p)
 
 
 def pct_change(cur: Column, ref: Column) -> Column:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from windcrest.functions import columns as C
 from windcrest.functions import requests as Q
 from windcrest.functions.stats import ks_p_value, pct_change
 from windcrest.operators.common import join_small, unpivot_columns
-from windcrest.operators.ranks import ks_statistic
+from windcrest.operators.ranks import cumulative, ks_statistic
+from windcrest.sources.storage import materialize
 
 DRIFT_COLUMNS = ["wind_speed", "wind_direction", "turbulence_intensity", "num_turbines", "prediction_kw"]
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -38,15 +40,13 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     Values take their declared JSON type only (a number sent as text is null);
     malformed lines keep their file and line number with every field null.
     """
-    nonblank = lines.where(F.col("line").rlike(r"\S"))
-    v = Q.parse_single(F.col("line"))
-    well = F.coalesce(Q.kind(v).startswith("OBJECT"), F.lit(False))
-    obj = F.when(well, v)
+    values = lines.where(F.col("line").rlike(r"\S")).select("log_file", "line_no", Q.parse_single(F.col("line")).alias("value"))
+    well = F.coalesce(Q.kind(F.col("value")).startswith("OBJECT"), F.lit(False))
 
     def f(name):
-        return Q.field(obj, name)
+        return Q.field(F.when(well, F.col("value")), name)
 
-    return nonblank.select(
+    return values.select(
         "log_file",
         "line_no",
         well.alias("well_formed"),
@@ -87,11 +87,14 @@ def align(reference: DataFrame, current: DataFrame, cols: list[str] = DRIFT_COLU
 
 def mean_shift_and_ks(aligned: DataFrame, cols: list[str] = DRIFT_COLUMNS, alpha: float = 0.05,
                       pct: float = 20.0) -> DataFrame:
-    """Per column: non-null counts, means, percent shift, KS d and p-value, and the flags."""
-    long = unpivot_columns(aligned, ["side"], cols).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    """Per column: non-null counts, means, percent shift, KS d and p-value, and the flags.
+
+    A column without any value still has its row, with counts of 0.
+    """
+    long = unpivot_columns(aligned, ["side"], cols).withColumn("value", F.nanvl("value", F.lit(None)))
     means = long.groupBy("column_name").agg(
-        F.count_if(F.col("side") == "reference").cast("long").alias("ref_rows"),
-        F.count_if(F.col("side") == "current").cast("long").alias("cur_rows"),
+        F.count(F.when(F.col("side") == "reference", F.col("value"))).alias("ref_rows"),
+        F.count(F.when(F.col("side") == "current", F.col("value"))).alias("cur_rows"),
         F.avg(F.when(F.col("side") == "reference", F.col("value"))).alias("ref_mean"),
         F.avg(F.when(F.col("side") == "current", F.col("value"))).alias("cur_mean"),
     )
@@ -107,6 +110,36 @@ def mean_shift_and_ks(aligned: DataFrame, cols: list[str] = DRIFT_COLUMNS, alpha
     return out.withColumn("drifted", F.coalesce(F.col("p_value") < F.lit(alpha), F.lit(False)))
 
 
+def weekly_tests(parsed: DataFrame, baseline: DataFrame, cols: list[str] = DRIFT_COLUMNS, alpha: float = 0.05) -> DataFrame:
+    """KS test of each week's values (Monday to Sunday) against the whole baseline, per column.
+
+    ``drifted_since`` is the first week of the unbroken run of drifted weeks
+    that a row belongs to. Values are counted once for all weeks: a pivot of the
+    weeks would need a column each, so every week meets the baseline's distinct
+    values instead, which are bounded by the baseline.
+    """
+    entries = parsed.where("well_formed AND timestamp IS NOT NULL").withColumn("week_start", F.date_trunc("week", "timestamp").cast("timestamp_ntz"))
+    ok = F.col("value").isNotNull() & ~F.isnan("value")
+    weeks = unpivot_columns(entries, ["week_start"], cols).where(ok).groupBy("week_start", "column_name", "value").agg(F.count("*").alias("cur"))
+    base = unpivot_columns(baseline, [], cols).where(ok).groupBy("column_name", "value").agg(F.count("*").alias("ref"))
+    weeks = materialize(weeks, parsed.sparkSession, "weekly-values")
+    spread = join_small(weeks.select("week_start", "column_name").distinct(), base, ["column_name"])
+    key = ["week_start", "column_name"]
+    counts = weeks.withColumn("ref", F.lit(0).cast("long")).unionByName(spread.withColumn("cur", F.lit(0).cast("long"))).groupBy(*key, "value").agg(
+        F.sum("cur").alias("cur"), F.sum("ref").alias("ref"))
+    gap = F.abs(F.try_divide("cum_cur", "total_cur") - F.try_divide("cum_ref", "total_ref"))
+    tests = cumulative(counts, key, "value", ["cur", "ref"]).groupBy(*key).agg(
+        F.max("total_cur").alias("cur_rows"), F.max("total_ref").alias("ref_rows"), F.max(gap).alias("ks_d"))
+    tests = tests.withColumn("p_value", ks_p_value(F.col("ks_d"), F.col("cur_rows"), F.col("ref_rows"))).withColumn(
+        "drifted", F.coalesce(F.col("p_value") < alpha, F.lit(False)))
+    earlier = Window.partitionBy("column_name").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    calm = F.coalesce(F.max(F.when(~F.col("drifted"), F.col("week_start"))).over(earlier), F.lit("0001-01-01").cast("timestamp_ntz"))
+    run = Window.partitionBy("column_name", "calm")
+    since = F.min(F.when(F.col("drifted"), F.col("week_start"))).over(run)
+    return tests.withColumn("calm", calm).withColumn("drifted_since", F.when(F.col("drifted"), since)).select(
+        *key, "cur_rows", "ref_rows", "ks_d", "p_value", "drifted", "drifted_since")
+
+
 def drift_summary(drift: DataFrame, share: float = 0.5) -> DataFrame:
     return drift.agg(
         F.count(F.lit(1)).cast("int").alias("columns"),
@@ -123,7 +156,7 @@ def drift_summary(drift: DataFrame, share: float = 0.5) -> DataFrame:
 
 
 def quality_report(aligned: DataFrame, cols: list[str] = DRIFT_COLUMNS, exact: bool = True,
-                   rsd: float = 0.02) -> DataFrame:
+                   rsd: float = 0.01) -> DataFrame:
     """Per (column, side): rows, missing, distinct, mean, sample std, min, max, values outside the baseline range."""
     long = unpivot_columns(aligned, ["side"], cols)
     ok = ~C.is_missing(F.col("value"))

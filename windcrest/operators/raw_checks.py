@@ -181,8 +181,8 @@ def finding_totals(raw: DataFrame, contract: RawContract = RAW) -> DataFrame:
 
 
 def group_totals(groups: DataFrame, scenarios: DataFrame, pattern: str = RAW.group_pattern) -> DataFrame:
-    """Counts of missing (flagged as without scenarios; an unknown flag is not counted) and empty groups."""
-    found = group_findings(groups.where(F.col("has_scenarios").isNotNull()), scenarios, pattern)
+    """Counts of missing groups (not flagged as having scenarios) and empty ones."""
+    found = group_findings(groups, scenarios, pattern)
     return found.groupBy("finding").agg(F.count(F.lit(1)).cast("long").alias("count")).select(
         F.lit("error").alias("severity"),
         F.when(F.col("finding") == "missing_scenarios", "group_missing").otherwise("group_empty").alias("rule"),

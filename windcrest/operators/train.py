@@ -138,11 +138,20 @@ def predict(model: PipelineModel, rows: DataFrame, spec: FeatureSpec = FEATURES)
                       F.col("prediction").cast("double").alias("prediction"))
 
 
-def importances(model: PipelineModel, spec: FeatureSpec = FEATURES) -> list[tuple[str, float]]:
-    """(feature, impurity importance) in model order from the last tree stage."""
-    tree = [s for s in model.stages if hasattr(s, "featureImportances")][-1]
-    vec = tree.featureImportances.toArray()
-    return [(f, float(vec[i])) for i, f in enumerate(spec.model_order)]
+def importances(nodes: DataFrame, spec: FeatureSpec = FEATURES) -> DataFrame:
+    """(rank, feature, importance) from the stored nodes of a forest.
+
+    A feature's importance is the squared error that its splits take away,
+    summed over all trees; the importances add up to 1. Equal ones keep the
+    model's feature order.
+    """
+    split = nodes.select("nodeData.*").where("split.featureIndex >= 0").groupBy(F.col("split.featureIndex").alias("place")).agg(
+        F.sum(F.col("gain") * F.col("impurityStats")[0]).alias("gain"))
+    names = nodes.sparkSession.createDataFrame(list(enumerate(spec.model_order)), "place int, feature string")
+    every = names.join(split, "place", "left").select("place", "feature", F.coalesce("gain", F.lit(0.0)).alias("gain"))
+    order = F.row_number().over(Window.orderBy(F.desc("gain"), "place"))
+    whole = F.sum("gain").over(Window.partitionBy())
+    return every.select(order.alias("rank"), "feature", F.coalesce(F.try_divide("gain", whole), F.lit(0.0)).alias("importance"))
 
 
 # ----------------------------------------------------------------- metrics

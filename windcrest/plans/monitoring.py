@@ -23,9 +23,17 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_named(spark, data_dir, "prediction_log", ["log_file", "line_no", "line"])
 
 
+def logged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every non-blank log line; a log without any is an error."""
+    lines = _lines(spark, data_dir)
+    if lines.where(F.col("line").rlike(r"\S")).isEmpty():
+        raise LogError("the prediction log has no non-blank line")
+    return D.parse_log_lines(lines)
+
+
 def parse_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed rows of every non-blank log line; malformed lines are set aside in a quarantine table."""
-    parsed = D.parse_log_lines(_lines(spark, data_dir))
+    parsed = logged_lines(spark, data_dir)
     out = run_folder(spark, "log-quarantine")
     lines = _lines(spark, data_dir)
     lines.join(parsed.where(~F.col("well_formed")).select("log_file", "line_no"), ["log_file", "line_no"],
@@ -34,13 +42,11 @@ def parse_prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As ``parse_prediction_log`` but failing on any malformed line or an empty log."""
-    parsed = D.parse_log_lines(_lines(spark, data_dir))
-    counts = parsed.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("well_formed")).alias("bad")).first()
-    if counts["n"] == 0:
-        raise LogError("the prediction log has no non-blank line")
-    if counts["bad"]:
-        raise LogError(f"the prediction log has {counts['bad']} malformed line(s)")
+    """As ``parse_prediction_log`` but failing on any malformed line."""
+    parsed = logged_lines(spark, data_dir)
+    bad = parsed.where(~F.col("well_formed")).count()
+    if bad:
+        raise LogError(f"the prediction log has {bad} malformed line(s)")
     return parsed
 
 
@@ -93,3 +99,32 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """data_quality_report with approximate distinct counts for very large logs."""
     return D.quality_report(aligned(spark, data_dir), exact=False)
+
+
+WEEKLY_DRIFT_TESTS_SQL = f"""
+WITH long AS (
+    UNPIVOT (SELECT date_trunc('week', timestamp) AS week_start, wind_speed, wind_direction, turbulence_intensity,
+                    num_turbines::DOUBLE AS num_turbines, prediction_kw FROM entries WHERE well_formed AND timestamp IS NOT NULL)
+    ON {', '.join(D.DRIFT_COLUMNS)} INTO NAME column_name VALUE value
+),
+base AS (
+    UNPIVOT (SELECT wind_speed, wind_direction, turbulence_intensity, num_turbines::DOUBLE AS num_turbines, prediction_kw FROM drift_baseline)
+    ON {', '.join(D.DRIFT_COLUMNS)} INTO NAME column_name VALUE value
+),
+points AS (
+    SELECT week_start, column_name, value, 1 AS now, 0 AS ref FROM long WHERE NOT isnan(value)
+    UNION ALL SELECT w.week_start, column_name, value, 0, 1 FROM base, (SELECT DISTINCT week_start FROM long) w WHERE NOT isnan(value)
+),
+steps AS (
+    SELECT week_start, column_name, sum(now) OVER upto AS now, sum(ref) OVER upto AS ref, sum(now) OVER whole AS n, sum(ref) OVER whole AS m
+    FROM points WINDOW upto AS (PARTITION BY week_start, column_name ORDER BY value), whole AS (PARTITION BY week_start, column_name)
+)
+SELECT week_start::TIMESTAMP AS week_start, column_name, max(n)::BIGINT AS cur_rows, max(m)::BIGINT AS ref_rows,
+       max(abs(now / n - ref / m)) AS ks_d
+FROM steps WHERE n > 0 GROUP BY ALL
+"""
+
+
+def weekly_drift_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's logged inputs and predictions tested against the training baseline: since when does traffic drift?"""
+    return D.weekly_tests(D.parse_log_lines(_lines(spark, data_dir)), read_named(spark, data_dir, "drift_baseline"))

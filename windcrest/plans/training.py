@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windcrest.functions.contracts import FEATURES
+from windcrest.functions.features import feature_statement
 from windcrest.functions.stats import equal_width_bin
 from windcrest.operators import train as T
 from windcrest.plans import checks as CK
@@ -207,7 +208,7 @@ def _run_key(spark: SparkSession, data_dir: str, params: T.TrainParams, gate: tu
     """Names a run by its input files (with size and time, so that replaced data counts as new), parameters, gate and features."""
     files = file_facts(spark, table_path(data_dir, "turbine_scenarios"))
     text = json.dumps({"files": files, "params": asdict(params), "gate": gate,
-                       "features": list(FEATURES.model_order)}, sort_keys=True)
+                       "features": feature_statement()}, sort_keys=True)
     return hashlib.md5(text.encode()).hexdigest()
 
 
@@ -241,7 +242,7 @@ def training_run(spark: SparkSession, data_dir: str, params: T.TrainParams = T.T
     metrics, versions = [], {}
     for name in T.CANDIDATES:
         model = T.fit_candidate(name, train, params)
-        versions[name] = reg.save(model, name, FEATURES.model_order, {"data_key": key, "params": asdict(params)})
+        versions[name] = reg.save(model, name, FEATURES.model_order, {"data_key": key, "params": asdict(params)}, feature_statement())
         scored = T.predict(model, ts)
         metrics.append(T.regression_metrics(scored).withColumn("model", F.lit(name)))
     table = metrics[0]
@@ -263,8 +264,11 @@ def training_run(spark: SparkSession, data_dir: str, params: T.TrainParams = T.T
     write_report(runs, runs_path, mode="overwrite")
     write_report(T.overfit_gap(runs), f"{runs_path}-overfit", mode="overwrite")
     promoted_version = versions[best] if promoted else None
-    if promoted_version:
-        reg.promote(promoted_version, best)
+    scores = {r["model"]: r for r in table.where("split = 'validation'").collect()}
+    reg.record_run(table_path(data_dir, "turbine_scenarios"), [
+        {"model": name, "version": version, "features": list(FEATURES.model_order), "validation_r2": scores[name]["r2"],
+         "validation_smape": scores[name]["smape"], "selected": name == best, "promoted": name == best and promoted}
+        for name, version in versions.items()])
     run = TrainingRun(key=key, runs_path=runs_path, versions=versions, best=best, promoted_version=promoted_version)
     record = spark.createDataFrame([(json.dumps(asdict(run)),)], "record string")
     record.coalesce(1).write.mode("overwrite").json(f"{stable_folder(spark, 'training-runs')}/{key}")
@@ -300,19 +304,24 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def serving_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
-    """The model that answers requests, and its version.
+    """The model that answers requests, which takes their raw inputs, and its version.
 
-    The newest promoted version in the registry; when no version has ever
-    passed the gate, the current run's selected model is used so scoring can
-    still run, and its version says so.
+    The newest promoted version; while none has ever passed the gate, the latest
+    run's selected model, so that scoring can still run.
     """
     run = training_run(spark, data_dir)
     reg = registry(spark)
-    version = reg.serving_version() or run.promoted_version
+    version = reg.serving_version(table_path(data_dir, "turbine_scenarios"))
     if version is None:
-        version = run.versions[run.best]
-    model, _ = reg.load(version)
-    return model, version
+        raise GateFailure(f"run {run.key} selected no model; nothing can serve")
+    return reg.load_scorer(version), version
+
+
+def list_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model ever trained on these tables, with its scores and gate result, and the one that serves."""
+    training_run(spark, data_dir)
+    return registry(spark).catalogue(table_path(data_dir, "turbine_scenarios")).select(
+        "model", "version", "features", "validation_r2", "validation_smape", "selected", "promoted", "serving")
 
 
 def selected_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
@@ -323,13 +332,9 @@ def selected_model(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, s
 
 
 def feature_importance(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Top five features of the run's random forest by impurity importance."""
+    """Top five features of the run's random forest by the squared error that their splits take away."""
     run = training_run(spark, data_dir)
-    model, _ = registry(spark).load(run.versions["random_forest"])
-    imp = T.importances(model)
-    ranked = sorted(enumerate(imp), key=lambda t: (-t[1][1], t[0]))[:k]
-    rows = [(i + 1, name, float(v)) for i, (_, (name, v)) in enumerate(ranked)]
-    return spark.createDataFrame(rows, "rank int, feature string, importance double")
+    return T.importances(registry(spark).tree_nodes(run.versions["random_forest"])).where(F.col("rank") <= k)
 
 
 def residual_analysis(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
@@ -364,14 +369,17 @@ def residual_bins(scored: DataFrame, bins: int = 50) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the selected model as a new version, reload it and compare predictions bit for bit."""
+    """Save the selected model as a new version, reload it and compare predictions bit for bit.
+
+    The copy goes to a registry of its own, so that the list of trained models stays as it is.
+    """
     model, version = selected_model(spark, data_dir)
-    reg = registry(spark)
-    _, meta = reg.load(version)
-    copy_version = reg.save(model, meta["name"], meta["feature_order"], {"copy_of": version})
-    reloaded, reloaded_meta = reg.load(copy_version)
-    if reloaded_meta["feature_order"] != FEATURES.model_order:
-        raise CK.StageFailure("reloaded model reports a different feature order")
+    _, meta = registry(spark).load(version)
+    copies = ModelRegistry(spark, run_folder(spark, "model-copies"))
+    copy_version = copies.save(model, meta["name"], meta["feature_order"], {"copy_of": version})
+    reloaded, found = copies.load(copy_version)
+    if (found["version"], found["feature_order"]) != (copy_version, FEATURES.model_order):
+        raise CK.StageFailure(f"the reloaded model reports version {found['version']} and features {found['feature_order']}")
     ts = training_rows(spark, data_dir)
     a = T.predict(model, ts).select(*KEYS, "prediction")
     b = T.predict(reloaded, ts).select(*KEYS, F.col("prediction").alias("reloaded_prediction"))
