@@ -129,3 +129,31 @@ def test_all_noisy_copies_of_a_vector_are_found(spark):
     x[1:1001] = 0.98 * x[0] + np.sqrt(1 - 0.98**2) * x[1:1001]
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
     assert embeddings.recall(rows, embeddings.near_duplicates(rows), 1500) >= 0.99
+
+
+def classes(x: np.ndarray, least: float = 0.95) -> tuple[np.ndarray, np.ndarray]:
+    """Links of every row and the smallest row that it reaches, by comparing all rows."""
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = unit @ unit.T >= least
+    low = np.arange(len(x))
+    while (low != (new := np.where(near, low, len(x)).min(1))).any():
+        low = new
+    return near.sum(1) - 1, low
+
+
+def test_families_larger_than_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "SHARD_ROWS", 400)
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(3000, 24))
+    x[:1500] = x[0] + rng.normal(size=(1500, 24)) * 0.12  # one family over several shards
+    x[1500:2100] = x[1500] * rng.uniform(0.5, 2, size=(600, 1))  # these differ in length only
+    links, low = classes(x)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = embeddings.near_duplicates(rows).orderBy("vec_id").toPandas()
+    found = got["n_links"].to_numpy()
+    assert (found <= links).all() and found.sum() >= 0.97 * links.sum()
+    assert (got["component_id"].to_numpy() == low).mean() >= 0.99
+
+
+def test_no_vectors(spark):
+    assert embeddings.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).isEmpty()
