@@ -9,33 +9,59 @@ from pyspark.sql import functions as F
 from windcrest.llm import embeddings, topk, urls, wrappers
 
 
-def page(body: str) -> str:
-    return f"<html><body><nav><a href='/'>Home</a></nav><div>Our shop</div><div class=x>{body}</div><div>Call us now</div></body></html>"
-
-
-def test_template_goes_and_slots_stay():
-    partners = [page("<p>a</p>"), page("<p>b</p><p>c</p><p>d</p>")]
-    assert wrappers.main_text(page("<p>one</p><p>two &amp; 3<br>x</p>"), partners) == "one\ntwo & 3 x"
-
-
-@pytest.mark.parametrize("source, text", [
-    (None, ""), ("", ""), ("<p>a<div class='user comments'>no</div><p>b", "a\nb"), ("a < b <!-- c", "a < b"),
-    ("<article><header><h1>T</h1></header><p>x<script>'</p>'</script> y</article><footer>f</footer>", "T\nx y"),
-    ("<div>" * 3000 + "deep", "deep"),
-])
-def test_odd_pages(source, text):
-    assert wrappers.main_text(source, []) == text
-    assert wrappers.main_text(source, ["<p>1", "<p>2<p>3"]) == text
-
-
-@pytest.mark.parametrize("source, text", [
-    ("<body class='has-sidebar'><p>x</p></body>", "x"),
-    ("<article class='has-comments'><header class='entry-header'><h1>T</h1></header>x<div class=ad>no</div></article>", "T\nx"),
-    ("<div class='with-sidebar'><main>x</main><div class=sidebar>no</div></div>", "x"),
-    ("<form id=page><div>all of the page</div></form>", "all of the page"), ("<p>some text</p><form>Name</form>", "some text"),
-])
-def test_names_and_forms_never_drop_the_content(source, text):
-    assert wrappers.main_text(source, []) == text
+def texts(spark, pages: list[tuple[str, str | None]]) -> list[str]:
+    """What the job extracts from pages (host, html), in their order."""
+    rows = [(i, f"http://{host}/x", source) for i, (host, source) in enumerate(pages)]
+    return [r.text for r in wrappers.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_odd_pages_and_telling_names(spark):
+    cases = [
+        (None, ""), ("", ""), ("<p>a<div class='user comments'>no</div><p>b", "a\nb"), ("a < b <!-- c", "a < b"),
+        ("<article><header><h1>T</h1></header><p>x<script>'</p>'</script> y</article><footer>f</footer>", "T\nx y"),
+        ("<div>" * 3000 + "deep", "deep"), ("<p>two &amp; 3<br>x</p>", "two & 3 x"),
+        ("<body class='has-sidebar'><p>x</p></body>", "x"),
+        ("<article class='has-comments'><header class='entry-header'><h1>T</h1></header>x<div class=ad>no</div></article>", "T\nx"),
+        ("<div class='with-sidebar'><main>x</main><div class=sidebar>no</div></div>", "x"),
+        ("<form id=page><div>all of the page</div></form>", "all of the page"), ("<p>some text</p><form>Name</form>", "some text"),
+        ("<article><section id=search>How search works</section><div class=social-history>x</div><div class=reader-feedback>no</div></article>", "How search works\nx"),
+    ]
+    assert texts(spark, [(f"h{i}.b", source) for i, (source, _) in enumerate(cases)]) == [text for _, text in cases]
+
+
+def test_templates_without_telling_names(spark):
+    def page(i):
+        notice = "<div>Sale ends soon</div>" if i % 3 == 0 else ""  # only on some pages, which shifts what follows
+        return f"<div>Our shop</div>{notice}<div class=x{i}><p>We write about tea.</p><p>own {i}</p></div><div><div>Call us</div><div>now</div></div>"
+
+    got = texts(spark, [("a.b", page(i)) for i in range(12)] + [("c.d", f"<p>shared opening</p><p>own {i}</p>") for i in range(4)])
+    assert [t.replace("Sale ends soon\n", "") for t in got[:12]] == [f"We write about tea.\nown {i}" for i in range(12)]
+    assert got[12:] == [f"shared opening\nown {i}" for i in range(4)]
+
+
+def test_simple_tree_matching_is_the_best():
+    rng = np.random.default_rng(6)
+
+    def tree(depth):
+        return wrappers.Slot(str(rng.choice(["a", "b"])), int(rng.integers(3)), [tree(depth - 1) for _ in range(rng.integers(4) if depth else 0)], 0)
+
+    def size(a, b):
+        return 1 + pairs(a.children, b.children) if a.tag == b.tag else 0
+
+    def pairs(left, right):
+        if not left or not right:
+            return 0
+        return max(pairs(left[1:], right), pairs(left, right[1:]), size(left[0], right[0]) + pairs(left[1:], right[1:]))
+
+    for _ in range(60):
+        a, b = tree(3), tree(3)
+        matching = wrappers.Matching()
+        assert matching.size(a, b) == size(a, b)
+        sizes, left, right = matching.children(a, b)
+        found = matching.pairs(sizes, left, right)
+        assert found == sorted(found) and len({i for i, _ in found}) == len({j for _, j in found}) == len(found)
+        gained = sum(matching.gain(sizes, left[i], right[j:j + 1], True)[0] for i, j in found)
+        assert gained == matching.best(sizes, left, right)[-1]
 
 
 def test_pages_keep_repeated_passages(spark):

@@ -1,19 +1,20 @@
 """Extract the main text of web pages by wrapper induction.
 
-Pages of one host share a template. The nodes of all its pages are aligned by
-their path in the tree: nodes that stay the same on most pages are template,
-nodes that vary are slots with content. Elements whose tag or class says what
-they are (menus, adverts, forms, comments ...) are template from the start.
+Pages of one host share a template. Simple tree matching aligns every page with
+one page of its host: nodes that say the same on most pages are template, nodes
+that vary are slots with content. Elements whose tag or class says what they are
+(menus, adverts, forms, comments ...) are template from the start.
 """
 
 from __future__ import annotations
 
 import hashlib
 import html
+import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,28 +22,31 @@ from pyspark.sql import functions as F
 from windcrest.llm.common import written
 from windcrest.llm.urls import host
 
-SAME_PAGES, SAME_SHARE = 3, 0.5  # a template node is the same on so many pages at least, and on this share of those that have its path
+SAME_PAGES, SAME_SHARE = 3, 0.5  # a template node is the same on so many pages at least, and on this share of those that have it
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|textarea|title)\b[^>]*+>.*?(?:</\1\s*>|\Z)|"
     r"<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?][^>]*+>|[^<]++|<", re.S | re.I)
-LABELS = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+LABELS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 WHOLE = 0.9  # of a page's text: a form with so much is around the page
 DEEPEST = 200  # elements nested deeper stand beside each other
 CONTENT = {"article", "main"}
 TEMPLATE = set("nav footer aside form button select dialog menu svg object head".split())
-ROLES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|nav\w*|menu|breadcrumbs?|footer|cookies?|consent|notices?|"
-    r"alert|popup|modal|comments?|replies|disqus|respond|share|sharing|social|related|newsletter|subscribe|login|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+TELLING = (r"ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|nav\w*|menu|breadcrumbs?|footer|cookies?|consent|notices?|alert|popup|modal|comments?|feedback|"
+           r"replies|disqus|respond|share|sharing|social|related|newsletter|subscribe|login|complementary|contentinfo|search")
+ROLES = re.compile(rf"(?:^|[\s_-])(?:{TELLING})(?:$|[\s_-])", re.I)
+# Inside content a name has to tell as a whole: "social-links" does, "social-history" may be a chapter.
+WHOLE_NAMES = re.compile(rf"(?:^|\s)(?:(?:reader|user|visitor)s?[_-])?(?:{TELLING})(?:[_-]+(?:{TELLING}|area|bar|block|box|buttons?|links|list|posts|section|wrapper|\d+))*(?:$|\s)", re.I)
+PROSE = {"p", "blockquote", "pre"}
 HEADERS = re.compile(r"(?:^|[\s_-])(?:header|masthead)(?:$|[\s_-])", re.I)  # of the site, unless inside content
 
 
 class Node:
-    __slots__ = ("tag", "roles", "children", "shown", "holds_content")
+    __slots__ = ("tag", "roles", "names", "children", "shown", "holds_content")
 
-    def __init__(self, tag: str, roles: str = ""):
-        self.tag, self.roles, self.children, self.shown = tag, roles, [], None
+    def __init__(self, tag: str, roles: str = "", names: str = ""):
+        self.tag, self.roles, self.names, self.children, self.shown = tag, roles, names, [], None  # roles: names and id
         self.holds_content = tag in CONTENT or tag in ("html", "body")
 
     def text(self) -> str:
@@ -76,7 +80,8 @@ def parse(source: str) -> Node:
                     del open_nodes[i:]
                 if i < len(open_nodes) and open_nodes[i].tag not in INLINE:
                     break
-        node = Node(tag, " ".join(a or b or c for a, b, c in LABELS.findall(m[4])) if m[4] else "")
+        labels = [(of.lower(), a or b or c) for of, a, b, c in LABELS.findall(m[4])] if m[4] else []
+        node = Node(tag, " ".join(n for _, n in labels), " ".join(n for of, n in labels if of != "id"))
         open_nodes[-1].children.append(node)
         if node.holds_content:
             for above in open_nodes:
@@ -100,7 +105,9 @@ def is_template(node: Node, in_content: bool) -> bool:
         return True
     if not node.roles or node.holds_content or node.tag == "header" and in_content:
         return False
-    return bool(ROLES.search(node.roles) or not in_content and HEADERS.search(node.roles))
+    if in_content:
+        return bool(WHOLE_NAMES.search(node.names))
+    return bool(ROLES.search(node.roles) or HEADERS.search(node.roles))
 
 
 def elements(node: Node) -> list[Node]:
@@ -111,34 +118,106 @@ def digest(*parts: object) -> int:
     return int.from_bytes(hashlib.blake2b("\0".join(map(str, parts)).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def slots(page: Node) -> Iterator[tuple[Node, int, int]]:
-    """Every node outside content elements that has text, with a key of its path and one of path and text.
+class Slot:
+    """A node that may be template: outside content elements, with text. ``of`` is the page's node or its number in the host's outline."""
 
-    The path has the tags only: siblings may vary in number, and names in every page.
-    """
-    rest = [(page, digest(page.tag))]
-    while rest:
-        node, path = rest.pop()
-        if node.tag not in CONTENT and (text := " ".join(node.text().split())):
-            yield node, path, digest(path, text)
-            rest.extend((c, digest(path, c.tag)) for c in elements(node))
+    __slots__ = ("tag", "key", "children", "shape", "of")
 
+    def __init__(self, tag: str, key: int, children: list[Slot], of: Node | int):
+        self.tag, self.key, self.children, self.of = tag, key, children, of
+        self.shape = hash((tag, *[c.shape for c in children]))
 
-def main_text(source: str | None, partners: list[str]) -> str:
-    """The text of a page whose host has the pages ``partners`` besides."""
-    nodes = {page.text(): {(path, key) for _, path, key in slots(page)} for page in map(parse, [source or "", *partners])}
-    same = Counter(n for page in nodes.values() for n in page)
-    pages = Counter(path for page in nodes.values() for path in {path for path, _ in page})
-    return slot_text(source, {key for (path, key), n in same.items() if n >= SAME_PAGES and n >= SAME_SHARE * pages[path]})
 
+def slots(node: Node) -> Slot:
+    below = [] if node.tag in CONTENT else [slots(c) for c in elements(node) if c.text().strip()]
+    return Slot(node.tag, digest(" ".join(node.text().split())), below, node)
 
-def slot_text(source: str | None, template: set[int]) -> str:
-    """The blocks of the page's slots, one a line, with references decoded and white space made single spaces.
 
-    ``template`` has the keys of the host's constant nodes.
-    """
-    page = parse(source or "")
-    constant = {id(node) for node, _, key in slots(page) if key in template} if template else set()
+def outline(source: str) -> str:
+    """The slots of a page as JSON, which is much shorter than the page."""
+    def plain(slot: Slot) -> list:
+        return [slot.tag, slot.key, [plain(c) for c in slot.children]]
+
+    return json.dumps(plain(slots(parse(source))))
+
+
+def read_outline(text: str) -> Slot:
+    number = iter(range(len(text)))
+
+    def slot(tag: str, key: int, below: list) -> Slot:
+        of = next(number)
+        return Slot(tag, key, [slot(*b) for b in below], of)
+
+    return slot(*json.loads(text))
+
+
+class Matching:
+    """Simple tree matching: the most nodes that two trees have in common, in order and under common parents."""
+
+    def __init__(self) -> None:
+        self.sizes: dict[tuple[int, int], int] = {}  # by shape: pages hold many parts of the same shape
+
+    def size(self, a: Slot, b: Slot) -> int:
+        if a.tag != b.tag:
+            return 0
+        if (a.shape, b.shape) not in self.sizes:
+            self.sizes[a.shape, b.shape] = 1 + int(self.best(*self.children(a, b), texts=False)[-1])
+        return self.sizes[a.shape, b.shape]
+
+    def children(self, a: Slot, b: Slot) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sizes by kind of child, and for the children of both their kind and text."""
+        kinds = [{c.shape: c for c in s.children} for s in (a, b)]
+        sizes = np.array([[self.size(x, y) for y in kinds[1].values()] for x in kinds[0].values()]).reshape(len(kinds[0]), len(kinds[1]))
+        left, right = (np.array([(list(k).index(c.shape), c.key) for c in s.children], np.int64).reshape(-1, 2) for k, s in zip(kinds, (a, b)))
+        return sizes, left, right
+
+    @staticmethod
+    def gain(sizes: np.ndarray, one: np.ndarray, right: np.ndarray, texts: bool) -> np.ndarray:
+        """What pairing one child with each of ``right`` adds; the same text counts as one more node."""
+        own = sizes[one[0], right[:, 0]]
+        return own + ((own > 0) & (right[:, 1] == one[1])) if texts else own
+
+    def best(self, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, texts: bool = True) -> np.ndarray:
+        """The best sum of pairs in order between all of ``left`` and each beginning of ``right``."""
+        total = np.zeros(len(right) + 1, np.int64)
+        for one in left if len(right) else []:
+            total[1:] = np.maximum.accumulate(np.maximum(total[1:], total[:-1] + self.gain(sizes, one, right, texts)))
+        return total
+
+    def pairs(self, sizes: np.ndarray, left: np.ndarray, right: np.ndarray, i: int = 0, j: int = 0) -> list[tuple[int, int]]:
+        """The pairs of that sum, found by halving ``left``, so that long lists take little memory."""
+        if not len(left) or not len(right):
+            return []
+        if len(left) == 1:
+            gain = self.gain(sizes, left[0], right, True)
+            return [(i, j + int(gain.argmax()))] if gain.max() else []
+        half = len(left) // 2
+        cut = int((self.best(sizes, left[:half], right) + self.best(sizes, left[half:][::-1], right[::-1])[::-1]).argmax())
+        return self.pairs(sizes, left[:half], right[:cut], i, j) + self.pairs(sizes, left[half:], right[cut:], i + half, j + cut)
+
+    def align(self, page: Slot, host_page: Slot) -> Iterator[tuple[Slot, int]]:
+        """The page's slots that the host's outline has too, with their numbers there."""
+        rest = [(page, host_page)]
+        while rest:
+            a, b = rest.pop()
+            yield a, b.of
+            if a.children and b.children:
+                rest.extend((a.children[i], b.children[j]) for i, j in self.pairs(*self.children(a, b)))
+
+
+def constant_nodes(page: Node, host_page: Slot, template: set[tuple[int, int]], matching: Matching) -> set[int]:
+    """Ids of the page's nodes that are template. A paragraph beside others that vary is text which pages share, and stays."""
+    aligned = list(matching.align(slots(page), host_page))
+    constant = {id(slot.of) for slot, number in aligned if (number, slot.key) in template and not slot.of.holds_content}
+    for slot, _ in aligned:
+        prose = [c for c in slot.children if c.tag in PROSE]
+        if any(id(c.of) not in constant for c in prose):
+            constant -= {id(c.of) for c in prose}
+    return constant
+
+
+def slot_text(page: Node, constant: set[int]) -> str:
+    """The blocks of the page's slots, one a line, with references decoded and white space made single spaces."""
     blocks: list[str] = []
     words: list[str] = []
 
@@ -170,29 +249,48 @@ def slot_text(source: str | None, template: set[int]) -> str:
 def extract(pages: DataFrame) -> DataFrame:
     """page_id, url, text and n_chars for every page; null and empty pages give an empty text.
 
-    All pages of a host count, but those with the same text only once. The
-    hosts' templates are written first, which lets Spark split the rows of a
-    large host.
+    The page with the smallest hash gives a host's outline. Every page is then
+    aligned with it and counts, but pages with the same text only once. Outlines
+    and templates are written first, which lets Spark split the rows of a large
+    host.
     """
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("string")
+    def outline_of(sources: pd.Series) -> pd.Series:
+        return sources.map(outline)
+
+    def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = set()
-            for name, source in zip(batch["host"], batch["html"]):
-                page = parse(source)
-                text = digest(page.text())
-                rows.update((name, path, key, text) for _, path, key in slots(page))
-            yield pd.DataFrame(list(rows), columns=["host", "path", "key", "page"])
+            rows, matching, read = set(), Matching(), {}
+            for name, source, shape in zip(batch["host"], batch["html"], batch["outline"]):
+                if name not in read:
+                    read[name] = read_outline(shape)
+                page = slots(parse(source))
+                rows.update((name, number, slot.key, page.key) for slot, number in matching.align(page, read[name]) if not slot.of.holds_content)
+            yield pd.DataFrame(list(rows), columns=["host", "number", "key", "page"])
 
     named = pages.where("html IS NOT NULL").select(host(F.col("url")).alias("host"), "html")
-    nodes = written(named.mapInPandas(keys, "host string, path long, key long, page long"), "nodes")
-    same = nodes.groupBy("host", "path", "key").agg(F.count_distinct("page").alias("same")).where(F.col("same") >= SAME_PAGES)
-    having = nodes.groupBy("host", "path").agg(F.count_distinct("page").alias("pages"))
-    constant = same.join(having, ["host", "path"]).where(F.col("same") >= SAME_SHARE * F.col("pages"))
-    templates = written(constant.groupBy("host").agg(F.collect_list("key").alias("template")), "templates").withColumnRenamed("host", "of_host")
+    first = written(named.groupBy("host").agg(F.min(F.xxhash64("html")).alias("first")), "first-pages").withColumnRenamed("host", "of_host")
+    chosen = named.join(first, (F.col("host") == F.col("of_host")) & (F.xxhash64("html") == F.col("first"))).groupBy("of_host").agg(F.min("html").alias("html"))
+    outlines = written(chosen.select("of_host", outline_of("html").alias("outline")), "outlines")
+    nodes = written(named.join(outlines, F.col("host") == F.col("of_host")).select("host", "html", "outline")
+                    .mapInPandas(votes, "host string, number int, key long, page long"), "nodes")
+    same = nodes.groupBy("host", "number", "key").agg(F.count_distinct("page").alias("same")).where(F.col("same") >= SAME_PAGES)
+    having = nodes.groupBy("host", "number").agg(F.count_distinct("page").alias("pages"))
+    constant = same.join(having, ["host", "number"]).where(F.col("same") >= SAME_SHARE * F.col("pages"))
+    found = constant.groupBy("host").agg(F.collect_list("number").alias("numbers"), F.collect_list("key").alias("keys"))
+    templates = written(found.join(outlines, F.col("host") == F.col("of_host")).select("of_host", "outline", "numbers", "keys"), "templates")
 
     @F.pandas_udf("string")
-    def text_of(sources: pd.Series, templates: pd.Series) -> pd.Series:
-        return pd.Series([slot_text(s, set(t) if t is not None else set()) for s, t in zip(sources, templates)], dtype=object)
+    def text_of(sources: pd.Series, outlines: pd.Series, numbers: pd.Series, keys: pd.Series) -> pd.Series:
+        matching, read, texts = Matching(), {}, []
+        for source, shape, places, said in zip(sources, outlines, numbers, keys):
+            page, constant = parse(source or ""), set()
+            if source and shape is not None:
+                if shape not in read:
+                    read[shape] = read_outline(shape), set(zip(places.tolist(), said.tolist()))
+                constant = constant_nodes(page, *read[shape], matching)
+            texts.append(slot_text(page, constant))
+        return pd.Series(texts, dtype=object)
 
     joined = pages.select("page_id", "url", "html").join(templates, host(F.col("url")) == F.col("of_host"), "left")
-    return joined.select("page_id", "url", text_of("html", "template").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
+    return joined.select("page_id", "url", text_of("html", "outline", "numbers", "keys").alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
