@@ -61,6 +61,9 @@ def test_duplicates_and_cells(spark):
     df = spark.createDataFrame([("L", "S", 1.0)] * 3 + [("L", "T", 1.0)], "layout_id string, scenario_id string, v double")
     dup = TC.duplicate_keys(df, ["layout_id", "scenario_id"]).collect()
     assert [(r.rows, r.versions, r.surplus) for r in dup] == [(3, 1, 2)]
+    arrays = [[None, 1.0], [1.0, None], [1.0], None, [], [NAN], [NAN], [0.0], [-0.0]]
+    rows = spark.createDataFrame([("L", "S", a) for a in arrays], "layout_id string, scenario_id string, v array<float>")
+    assert [(r.rows, r.versions) for r in TC.duplicate_keys(rows, ["layout_id", "scenario_id"]).collect()] == [(9, 7)]
     cells = spark.createDataFrame([(NAN,), (None,), (60.0,)], "wind_speed double")
     assert cells.agg(F.count_if(C.is_missing(F.col("wind_speed")))).first()[0] == 2
     assert cells.agg(F.count_if(C.out_of_range(F.col("wind_speed"), Bound(0.0, 50.0)))).first()[0] == 1

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     ByteType,
     DataType,
     DecimalType,
@@ -94,9 +95,15 @@ def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
 
     Distinct full rows are counted first (hashing on the whole row spreads a
     hot key over many tasks), then rows and versions per key. NaN equals NaN
-    and null equals null, as Spark normalises both in grouping keys.
+    and null equals null, as Spark normalises both in grouping keys. Arrays are
+    told apart by size, two hashes and the places of their nulls, which hashes
+    skip, so that no array is shuffled.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    def digest(array: Column) -> Column:
+        return F.struct(array.isNull(), F.size(array), F.xxhash64(array), F.xxhash64(F.lit("second"), array), F.xxhash64(F.transform(array, lambda x: x.isNull())))
+
+    columns = [digest(F.col(f.name)).alias(f.name) if isinstance(f.dataType, ArrayType) else f.name for f in df.schema]
+    versions = df.select(*columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return (
         versions.groupBy(*keys)
         .agg(F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("versions"))
