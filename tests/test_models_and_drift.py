@@ -48,6 +48,13 @@ def test_promoted_model_serves_in_a_later_session(spark, sf001, own_registry):
     assert training.registry(later).catalogue("other tables").isEmpty()
 
 
+def test_partitions_for_training_come_from_the_session(spark):
+    session = spark.newSession()
+    assert training.session_params(session) == train.TrainParams()
+    session.conf.set("spark.windcrest.trainingPartitions", "24")
+    assert training.session_params(session) == train.TrainParams(partitions=24)
+
+
 def test_registry_that_cannot_be_read_is_an_error(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         ModelRegistry(spark, f"file://{tmp_path}/none").catalogue("any")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
@@ -225,9 +225,16 @@ def _load_run(spark: SparkSession, key: str) -> TrainingRun | None:
     return TrainingRun(**json.loads(row["record"]))
 
 
-def training_run(spark: SparkSession, data_dir: str, params: T.TrainParams = T.TrainParams(),
+def session_params(spark: SparkSession) -> T.TrainParams:
+    """The usual parameters, with as many partitions as the session sets in ``spark.windcrest.trainingPartitions``."""
+    usual = T.TrainParams()
+    return replace(usual, partitions=int(spark.conf.get("spark.windcrest.trainingPartitions", str(usual.partitions))))
+
+
+def training_run(spark: SparkSession, data_dir: str, params: T.TrainParams | None = None,
                  min_r2: float = 0.85, max_smape: float = 20.0) -> TrainingRun:
     """Fit, score, select and gate once per input and parameters; later calls reuse the run."""
+    params = params or session_params(spark)
     key = _run_key(spark, data_dir, params, (min_r2, max_smape))
     found = _load_run(spark, key)
     if found is not None:
