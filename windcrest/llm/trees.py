@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 TEST = re.compile(r"(If|Else) \(feature (\d+) (<=|>) (\S+)\)")
 
@@ -49,20 +50,24 @@ def tree_sql(tree, prefix: str = "") -> str:
 
 
 class BoostedScore:
-    """Boosted trees fitted on a bounded table; scores rows with a plain SQL expression.
+    """Boosted trees fitted on a table; scores rows with a plain SQL expression.
+
+    With ``weight``, a row stands for as many equal ones as that column says.
 
     Without rows of both labels there is nothing to learn, and every score is
     the share of positive labels (0.5 without any row).
     """
 
-    def __init__(self, rows: DataFrame, names: Sequence[str], label: str = "label", rounds: int = 10, depth: int = 3):
-        seen = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    def __init__(self, rows: DataFrame, names: Sequence[str], label: str = "label", rounds: int = 10, depth: int = 3,
+                 weight: str | None = None):
+        seen = {r[0]: r[1] for r in rows.groupBy(label).agg(F.sum(weight or F.lit(1))).collect()}
         self.names, self.trees = list(names), []
         self.base = seen.get(1, 0) / max(1, sum(seen.values())) if seen else 0.5
         if len(seen) > 1:
             vectors = VectorAssembler(inputCols=self.names, outputCol="features").transform(rows)
             fitted: GBTClassificationModel = GBTClassifier(
-                labelCol=label, maxIter=rounds, maxDepth=depth, seed=7, stepSize=0.3).fit(vectors.select("features", label))
+                labelCol=label, weightCol=weight, maxIter=rounds, maxDepth=depth, seed=7, stepSize=0.3).fit(
+                vectors.select("features", label, *([weight] if weight else [])))
             self.trees = [(w, read_tree(t, self.names)) for w, t in zip(fitted.treeWeights, fitted.trees)]
 
     def sql(self, prefix: str = "") -> str:
