@@ -176,3 +176,13 @@ def test_numbers_with_distant_digits_are_found(spark):
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: [s.value for s in r.base] for r in pii.with_spans(rows).collect()}
     assert got == {0: ["+4--9--1--5--1--2--3--4--5"], 1: ["+1...2...3...4...5...6...7...8...9"]}
+
+
+def test_models_learn_from_every_document(spark, monkeypatch):
+    rows = spark.range(25_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), (F.col("id") % 2).cast("int").alias("quality"))
+    learnt = quality.training_rows(rows.drop("quality"), rows.drop("text"))
+    assert learnt.count() == rows.where("crc32(string(doc_id)) % 5 != 0").count()
+    searched, search = [], pii.with_spans
+    monkeypatch.setattr(pii, "with_spans", lambda documents: searched.append(documents.count()) or search(documents))
+    pii.AddedSpans(rows)
+    assert searched == [25_000]

@@ -7,19 +7,19 @@ those become one Spark column expression.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windcrest.llm.common import WORD, hash_share, written
+from windcrest.llm.common import WORD, written
 from windcrest.llm.trees import read_tree, rules
 
 KEPT_FROM = 0.3  # documents scored below are of low quality
-FIT_ROWS = 20_000  # about so many labelled rows are enough to fit
 
 
 COUNTED = {  # what is counted in the whole text
@@ -64,22 +64,8 @@ class RuleModel:
         return F.expr(f"transform({STATISTICS_SQL}, s -> 1 / (1 + exp(-({' + '.join(terms)}))))[0]")
 
 
-def rule_sql(rule: tuple) -> str:
-    return " AND ".join(f"s.{name} {side} {threshold!r}D" for name, side, threshold in rule)
-
-
-def lasso_logistic(x: np.ndarray, y: np.ndarray, penalty: float, steps: int = 1000) -> tuple[float, np.ndarray]:
-    """Intercept and weights of a logistic regression with an L1 penalty, by accelerated proximal gradient steps."""
-    x = np.column_stack([np.ones(len(x)), x])
-    w = ahead = np.zeros(x.shape[1])
-    step, pace = 4 / np.linalg.norm(x, 2) ** 2 * len(x), 1.0
-    shrink = step * penalty * (np.arange(len(w)) > 0)
-    for _ in range(steps):
-        moved = ahead - step * x.T @ (1 / (1 + np.exp(-x @ ahead)) - y) / len(y)
-        new = np.sign(moved) * np.maximum(np.abs(moved) - shrink, 0)
-        next_pace = (1 + np.sqrt(1 + 4 * pace**2)) / 2
-        ahead, w, pace = new + (pace - 1) / next_pace * (new - w), new, next_pace
-    return float(w[0]), w[1:]
+def rule_sql(rule: tuple, prefix: str = "s.") -> str:
+    return " AND ".join(f"{prefix}{name} {side} {threshold!r}D" for name, side, threshold in rule)
 
 
 def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> RuleModel:
@@ -96,19 +82,24 @@ def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: flo
     vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
     forest = RandomForestClassifier(labelCol="label", numTrees=trees, maxDepth=depth, seed=7).fit(vectors)
     found = list(dict.fromkeys(r for t in forest.trees for r in rules(read_tree(t, names))))
-    table = rows.toPandas()  # a few numbers for each of a bounded number of rows
-    held = np.column_stack([np.logical_and.reduce([(table[n] <= t) == (side == "<=") for n, side, t in r]) for r in found]).astype(float)
-    intercept, weights = lasso_logistic(held, table["label"].to_numpy(), penalty)
-    return RuleModel(intercept, [(r, float(w)) for r, w in zip(found, weights) if w])
+    if not found:
+        share = seen[1.0] / sum(seen.values())
+        return RuleModel(math.log(share / (1 - share)), [])
+    # Rows that keep the same rules are alike to the regression: one row stands for all of them.
+    held = rows.select("label", F.expr(f"array({', '.join(f'double({rule_sql(r, "")})' for r in found)})").alias("held"))
+    alike = held.groupBy("label", "held").agg(F.count("*").cast("double").alias("weight"))
+    lasso = LogisticRegression(labelCol="label", weightCol="weight", regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=200)
+    fitted = lasso.fit(written(alike.orderBy("label", "held"), "rules").select("label", "weight", array_to_vector("held").alias("features")))
+    return RuleModel(float(fitted.intercept), [(r, float(w)) for r, w in zip(found, fitted.coefficients) if w])
 
 
-def training_rows(documents: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
-    """About ``rows`` labelled documents (text, quality), none of the fifth that is held out.
+def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents (text, quality) but the fifth that is held out.
 
-    The ids are chosen before any text is read, so the side that is joined is small.
+    The labels are written first, so that Spark knows how small they are and needn't shuffle the texts.
     """
     labels = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    chosen = labels.where(hash_share(F.col("doc_id"), labels.count(), rows)).dropDuplicates(["doc_id"])
+    chosen = written(labels.dropDuplicates(["doc_id"]), "labels")
     return documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality")
 
 
