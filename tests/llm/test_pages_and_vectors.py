@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from windcrest.llm import embeddings, topk, urls, wrappers
+from windcrest.llm.trees import BoostedScore
 
 
 def texts(spark, pages: list[tuple[str, str | None]]) -> list[str]:
@@ -140,6 +141,13 @@ def test_urls_without_a_rule_follow_what_the_rules_say_of_their_folder(spark):
     assert {(r.path[:4], r.rule, r.verdict) for r in got} == {("/en/", None, "block"), ("/de/", None, "allow")}
 
 
+def test_trees_learn_with_and_without_weights(spark):
+    rows = spark.range(40).selectExpr("double(id) AS x", "double(id > 20) AS label", "1D AS weight")
+    for weight in (None, "weight"):
+        score = BoostedScore(rows, ["x"], weight=weight).sql()
+        assert rows.where(f"({score} > 0.5) != (label = 1)").isEmpty()
+
+
 def test_suffixes_outside_the_fitted_sample_count(spark):
     # Invented URLs: 300 folders with ten pages each, every third folder blocked.
     rows = [(f"https://example.org/f{i % 300}/{i}", i % 3 == 0) for i in range(3000)]

@@ -65,9 +65,10 @@ class BoostedScore:
         self.base = seen.get(1, 0) / max(1, sum(seen.values())) if seen else 0.5
         if len(seen) > 1:
             vectors = VectorAssembler(inputCols=self.names, outputCol="features").transform(rows)
-            fitted: GBTClassificationModel = GBTClassifier(
-                labelCol=label, weightCol=weight, maxIter=rounds, maxDepth=depth, seed=7, stepSize=0.3).fit(
-                vectors.select("features", label, *([weight] if weight else [])))
+            trees = GBTClassifier(labelCol=label, maxIter=rounds, maxDepth=depth, seed=7, stepSize=0.3)
+            if weight:  # Spark takes a missing name for a column
+                trees.setWeightCol(weight)
+            fitted: GBTClassificationModel = trees.fit(vectors.select("features", label, *([weight] if weight else [])))
             self.trees = [(w, read_tree(t, self.names)) for w, t in zip(fitted.treeWeights, fitted.trees)]
 
     def sql(self, prefix: str = "") -> str:
