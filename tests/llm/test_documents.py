@@ -154,6 +154,13 @@ def test_quality_rules_tell_held_out_texts(spark):
     assert quality.score_documents(odd, quality.fit_rules(labelled.limit(0))).where("score = 0.5").count() == 3
 
 
+def test_texts_are_not_shuffled_to_their_quality_labels(spark):
+    rows = spark.range(50).selectExpr("id AS doc_id", "repeat('a b ', 10) AS text", "int(id % 2) AS quality")
+    learnt = quality.training_rows(rows.drop("quality"), rows.drop("text"))
+    assert "text" not in learnt.columns and set(learnt.columns) == {"counts", "quality"}
+    assert {r.words for r in learnt.select("counts.words").collect()} == {20}
+
+
 def test_languages_of_held_out_texts(spark, documents):
     model = languages.fit_languages(languages.training_rows(documents))
     assert model.languages == ["de", "en"]

@@ -51,6 +51,16 @@ def counts(text: Column) -> Column:
     return F.struct(F.char_length(text).alias("chars"), *[F.regexp_count(text, F.lit(p)).alias(n) for n, p in COUNTED.items()]).alias("counts")
 
 
+def count_texts(documents: DataFrame) -> DataFrame:
+    """doc_id and the counts of every document, stored: who learns from them and scores them reads each text once."""
+    return written(documents.select("doc_id", counts(F.col("text"))), "counts")
+
+
+def _counted(rows: DataFrame) -> Column:
+    """The rows' counts, taken from their text unless they have them already."""
+    return F.col("counts") if "counts" in rows.columns else counts(F.col("text"))
+
+
 @dataclass
 class RuleModel:
     """Weighted rules; each rule is a tuple of conditions (statistic, "<=" or ">", threshold)."""
@@ -69,12 +79,12 @@ def rule_sql(rule: tuple, prefix: str = "s.") -> str:
 
 
 def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: float = 0.002) -> RuleModel:
-    """Learn from rows (text, quality 0 or 1); other labels are ignored.
+    """Learn from rows (text or counts, quality 0 or 1); other labels are ignored.
 
     With one label only, every score is that label; without labels it is 0.5.
     """
     names = list(STATISTICS)
-    rows = labelled.where("quality IN (0, 1)").select(F.col("quality").cast("double").alias("label"), counts(F.col("text")))
+    rows = labelled.where("quality IN (0, 1)").select(F.col("quality").cast("double").alias("label"), _counted(labelled))
     rows = written(rows.select("label", F.expr(f"inline({STATISTICS_SQL})")), "statistics")
     seen = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
     if len(seen) < 2:
@@ -94,13 +104,13 @@ def fit_rules(labelled: DataFrame, trees: int = 12, depth: int = 3, penalty: flo
 
 
 def training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """All labelled documents (text, quality) but the fifth that is held out.
+    """The counts and quality of all labelled documents but the fifth that is held out.
 
-    The labels are written first, so that Spark knows how small they are and needn't shuffle the texts.
+    Texts are counted before they meet their labels, so however many labels there are, no text is shuffled.
     """
     labels = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "quality")
     chosen = written(labels.dropDuplicates(["doc_id"]), "labels")
-    return documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "quality")
+    return documents.select("doc_id", _counted(documents)).join(chosen, "doc_id").select("counts", "quality")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -109,8 +119,8 @@ def held_out(doc_id: Column) -> Column:
 
 
 def score_documents(documents: DataFrame, model: RuleModel) -> DataFrame:
-    """doc_id, held_out, score and predicted (1: good) for every document; null text counts as empty."""
-    rows = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), counts(F.col("text")))
+    """doc_id, held_out, score and predicted (1: good) for every document (with text or counts); null text counts as empty."""
+    rows = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), _counted(documents))
     scored = rows.select("doc_id", "held_out", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEPT_FROM).cast("int"))
 

@@ -43,7 +43,7 @@ def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How good is each document, as the labels mark quality?"""
-    documents = _read(spark, data_dir, "documents")
+    documents = quality.count_texts(_read(spark, data_dir, "documents"))
     return quality.score_documents(documents, quality.fit_rules(quality.training_rows(documents, _read(spark, data_dir, "labels"))))
 
 
