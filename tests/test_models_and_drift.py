@@ -150,3 +150,12 @@ def test_live_tests_equal_the_monitor(spark, sf001, tmp_path):
     assert rows_of(jobs.run_live_drift(spark, source, baseline, out, 200)) == monitored(lines)
     spark.createDataFrame([("f", 1, "{cut"), ("f", 2, "")], lines.select("log_file", "line_no", "line").schema).write.mode("append").parquet(source)
     assert rows_of(jobs.run_live_drift(spark, source, baseline, out, 200)) == monitored(lines)
+
+
+def test_training_rows_lie_in_equal_parts_by_wind_speed(spark):
+    rows = spark.range(1000).selectExpr("string(id % 10) AS layout_id", "string(id) AS scenario_id", "float(id * 7 % 20) AS wind_speed")
+    got = train.by_wind_speed(rows.repartition(5), 4).withColumn("part", F.spark_partition_id())
+    parts = got.groupBy("part").agg(F.count("*").alias("n"), F.min("wind_speed").alias("low"), F.max("wind_speed").alias("high"))
+    assert [tuple(r) for r in parts.orderBy("part").collect()] == [(0, 250, 0.0, 4.0), (1, 250, 5.0, 9.0), (2, 250, 10.0, 14.0), (3, 250, 15.0, 19.0)]
+    again = train.by_wind_speed(rows, 4).withColumn("part", F.spark_partition_id())
+    assert again.exceptAll(got).isEmpty() and got.drop("part").exceptAll(rows).isEmpty()
