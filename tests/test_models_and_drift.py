@@ -159,3 +159,19 @@ def test_training_rows_lie_in_equal_parts_by_wind_speed(spark):
     assert [tuple(r) for r in parts.orderBy("part").collect()] == [(0, 250, 0.0, 4.0), (1, 250, 5.0, 9.0), (2, 250, 10.0, 14.0), (3, 250, 15.0, 19.0)]
     again = train.by_wind_speed(rows, 4).withColumn("part", F.spark_partition_id())
     assert again.exceptAll(got).isEmpty() and got.drop("part").exceptAll(rows).isEmpty()
+
+
+def test_large_forest_is_fitted_in_parts(spark):
+    rows = spark.range(300).select(F.lit("a").alias("layout_id"), F.col("id").cast("string").alias("scenario_id"), F.lit("train").alias("split"),
+                                   *[(F.col("id") * (i + 3) % 50).cast("float").alias(c) for i, c in enumerate(FEATURES.model_order)],
+                                   (F.col("id") * 3 % 50 * 10).cast("float").alias("label"))
+    model = train.fit_candidate("random_forest", rows, train.TrainParams(forest_trees=60, forest_depth=2))
+    forests = [s for s in model.stages if hasattr(s, "trees")]
+    assert [f.getNumTrees for f in forests] == [50, 10]
+    registry = ModelRegistry(spark, run_folder(spark, "registry"))
+    version = registry.save(model, "random_forest", FEATURES.model_order)
+    assert registry.tree_nodes(version).where("nodeData.id = 0").count() == 60
+    row = rows.limit(1)
+    vector = model.stages[0].transform(row).first()["features"]
+    every = [t.predict(vector) for f in forests for t in f.trees]
+    assert train.predict(registry.load(version)[0], row).first()["prediction"] == pytest.approx(sum(every) / 60)
