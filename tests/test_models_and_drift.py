@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from oracle import duck, rows_of
@@ -175,3 +177,20 @@ def test_large_forest_is_fitted_in_parts(spark):
     vector = model.stages[0].transform(row).first()["features"]
     every = [t.predict(vector) for f in forests for t in f.trees]
     assert train.predict(registry.load(version)[0], row).first()["prediction"] == pytest.approx(sum(every) / 60)
+
+
+def test_models_are_fitted_side_by_side(spark, monkeypatch):
+    candidates, parts = threading.Barrier(len(train.CANDIDATES), timeout=60), threading.Barrier(2, timeout=60)
+    fit_candidate, fit = train.fit_candidate, RandomForestRegressor.fit
+    monkeypatch.setattr(train, "fit_candidate", lambda *args: candidates.wait() < 0 or fit_candidate(*args))
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda forest, rows: parts.wait() < 0 or fit(forest, rows))
+    rows = spark.range(300).select(*[(F.col("id") * (i + 3) % 50).cast("float").alias(c) for i, c in enumerate(FEATURES.model_order)],
+                                   (F.col("id") * 3 % 50 * 10).cast("float").alias("label"))
+    params = train.TrainParams(forest_trees=60, forest_depth=2, boost_rounds=2)
+    together = train.fit_candidates(rows, params)
+    assert tuple(together) == train.CANDIDATES
+    monkeypatch.undo()
+    for name, model in together.items():
+        alone = train.fit_candidate(name, rows, params)
+        got, want = ([r.prediction for r in train.predict(m, rows.limit(20)).collect()] for m in (model, alone))
+        assert got == pytest.approx(want)
