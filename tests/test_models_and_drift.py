@@ -194,3 +194,10 @@ def test_models_are_fitted_side_by_side(spark, monkeypatch):
         alone = train.fit_candidate(name, rows, params)
         got, want = ([r.prediction for r in train.predict(m, rows.limit(20)).collect()] for m in (model, alone))
         assert got == pytest.approx(want)
+
+
+def test_rows_are_scored_in_order_of_wind_speed(spark):
+    model = PipelineModel(stages=[SQLTransformer(statement="SELECT *, wind_speed * 2 AS prediction FROM __THIS__")])
+    rows = spark.createDataFrame([("a", "1", 3.0, 1.0), ("a", "2", None, 2.0), ("b", "1", 2.0, 3.0)],
+                                 "layout_id string, scenario_id string, wind_speed double, label double").coalesce(1)
+    assert [tuple(r) for r in train.predict(model, rows).collect()] == [("a", "2", 2.0, None), ("b", "1", 3.0, 4.0), ("a", "1", 1.0, 6.0)]
